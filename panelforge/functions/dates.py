@@ -17,7 +17,7 @@ def parse_history_date(col: str | Column = "DT") -> Column:
     """
     c = F.col(col) if isinstance(col, str) else col
     return F.when(c.rlike(HISTORY_DATE_PATTERN),
-                  F.try_to_date(F.substring(c, 1, 10), F.lit("yyyy-MM-dd")))
+                  F.try_to_date(F.substring(c, 1, 10), "yyyy-MM-dd"))
 
 
 def batch_slot_start(col: str | Column = "BATCH_ID") -> Column:
