@@ -32,9 +32,19 @@ def keep_latest(df: DataFrame, key: Sequence[str], order: Sequence[str | Column]
         .select(*columns)
 
 
-def latest_bars(marketinfo: DataFrame) -> DataFrame:
+def shuffle_partitions(df: DataFrame) -> int:
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def latest_bars(marketinfo: DataFrame, partitions: int | None = None) -> DataFrame:
     """The source reduced to one bar per (DT, TRADE_CODE): the version with the latest UPDATE_TIME.
 
     Exact repeats collapse into one row; a later version wins even where its prices are null.
+    The rows are first clustered by symbol (a symbol holds at most one bar per session plus its
+    few corrections, so no cluster can grow beyond the calendar): the reduction and every later
+    per-symbol window then reuse this single shuffle, and the explicit partition count keeps
+    all cores busy even when the input is small.
     """
-    return keep_latest(marketinfo, BAR_KEY, ["UPDATE_TIME"], marketinfo.columns)
+    n = partitions or shuffle_partitions(marketinfo)
+    clustered = marketinfo.repartition(n, "TRADE_CODE")
+    return keep_latest(clustered, BAR_KEY, ["UPDATE_TIME"], marketinfo.columns)
