@@ -63,7 +63,6 @@ FAMILIES = {
 
 _BETA_BLOCK = BLOCKS.index("market_beta")
 _DRAWDOWN_BLOCKS = {BLOCKS.index(b) for b in ("drawdown", "worst_drawdown", "rms_drawdown")}
-_SECOND_PASS = {BLOCKS.index("worst_drawdown"), BLOCKS.index("rms_drawdown")}
 
 def symbol_order():
     """Each symbol's bars in date order: the one window all factors share."""
@@ -118,10 +117,71 @@ def market_mean(returns: DataFrame) -> DataFrame:
     return returns.groupBy("DT").agg(F.avg("r").alias("m"))
 
 
-def _first_pass(block: int, w: int, dd: dict[int, str]) -> Column | None:
+class _Sums:
+    """Window sums as differences of running sums.
+
+    ``sum over the last w bars = P(n) - P(n - w)`` with ``P`` the running sum of the symbol's
+    bars: a running frame and an offset frame both cost O(1) per row, where a sliding frame
+    re-aggregates all w rows for every row. Inputs are registered while formulas are built and
+    materialised in two projections before the formulas run. Nulls count as 0 in ``P``; null
+    inputs are counted separately wherever an average must skip them.
+    """
+
+    def __init__(self):
+        self.inputs: dict[str, Column] = {}
+
+    def _key(self, name: str, expr: Column) -> str:
+        self.inputs.setdefault(name, expr)
+        return f"_P_{name}"
+
+    def sum(self, name: str, expr: Column, w: int) -> Column:
+        p = self._key(name, expr)
+        return F.col(p) - F.lag(p, w).over(symbol_order())
+
+    def changes(self, name: str, x: Column, w: int) -> Column:
+        """How many of the window's w - 1 steps change ``x`` (0 for a flat window)."""
+        step = F.when(x == F.lag(x, 1).over(symbol_order()), F.lit(0.0)).otherwise(F.lit(1.0))
+        p = self._key(f"chg_{name}", step)
+        return F.col(p) - F.lag(p, w - 1).over(symbol_order())
+
+    def var(self, name: str, x: Column, w: int) -> Column:
+        """Sample variance of a full window from power sums; exactly 0 for a flat window."""
+        s1, s2 = self.sum(name, x, w), self.sum(f"{name}2", x * x, w)
+        flat = self.changes(name, x, w) == 0
+        return F.when(flat, F.lit(0.0)).otherwise(F.greatest(F.lit(0.0), (s2 - s1 * s1 / w) / (w - 1)))
+
+    def covar(self, xn: str, x: Column, yn: str, y: Column, w: int) -> Column:
+        flat = (self.changes(xn, x, w) == 0) | (self.changes(yn, y, w) == 0)
+        c = (self.sum(f"{xn}_{yn}", x * y, w) - self.sum(xn, x, w) * self.sum(yn, y, w) / w) / (w - 1)
+        return F.when(flat, F.lit(0.0)).otherwise(c)
+
+    def skew(self, name: str, x: Column, w: int) -> Column:
+        """Population skewness m3 / m2^1.5 of a full window."""
+        mean = self.sum(name, x, w) / w
+        e2, e3 = self.sum(f"{name}2", x * x, w) / w, self.sum(f"{name}3", x * x * x, w) / w
+        m2 = e2 - mean * mean
+        m3 = e3 - 3 * mean * e2 + 2 * mean * mean * mean
+        return F.when(self.var(name, x, w) > 0, m3 / F.pow(m2, 1.5))
+
+    def mean_skipping_nulls(self, name: str, x: Column, w: int) -> Column:
+        total = self.sum(name, x, w)
+        count = self.sum(f"{name}_n", F.when(x.isNotNull(), F.lit(1.0)).otherwise(F.lit(0.0)), w)
+        return F.try_divide(total, count)
+
+    def materialise(self, df: DataFrame) -> DataFrame:
+        staged = df.select("*", *[e.alias(f"_v_{k}") for k, e in self.inputs.items()])
+        running = symbol_order().rowsBetween(Window.unboundedPreceding, 0)
+        return staged.select("*", *[F.sum(F.coalesce(F.col(f"_v_{k}"), F.lit(0.0))).over(running).alias(f"_P_{k}")
+                                    for k in self.inputs])
+
+
+def _first_pass(block: int, w: int, dd: dict[int, str], sums: _Sums) -> Column | None:
+    """Formula ``block`` at look-back ``w``. Aggregates assume a full window of non-null
+    inputs, which holds wherever the factor is not masked (``n >= 2w + 1``)."""
     fr = _frame(w)
     C, O, H, L, V, A, r, x, n = (F.col(c) for c in ("C", "O", "H", "L", "V", "A", "r", "x", "n"))
     d = F.try_divide
+    S = sums
 
     def lag(col: str, k: int) -> Column:
         return F.lag(col, k).over(symbol_order())
@@ -132,59 +192,55 @@ def _first_pass(block: int, w: int, dd: dict[int, str]) -> Column | None:
     if name == "momentum_skip5":
         return d(lag("C", 5), lag("C", w + 5)) - 1
     if name == "mean_reversion":
-        return 1 - d(C, F.avg(C).over(fr))
+        return 1 - d(C, S.sum("C", C, w) / w)
     if name == "intraday_reversal":
-        return -F.avg(d(C, O) - 1).over(fr)
+        return -(S.sum("co", d(C, O) - 1, w) / w)
     if name == "return_volatility":
-        return F.stddev_samp(r).over(fr)
+        return F.sqrt(S.var("r", r, w))
     if name == "range_volatility":
-        return F.sqrt(F.avg(F.pow(F.log(d(H, L)), 2)).over(fr) / (4 * math.log(2)))
+        return F.sqrt(S.sum("lnhl2", F.pow(F.log(d(H, L)), 2), w) / w / (4 * math.log(2)))
     if name == "relative_volume":
-        return d(V, F.avg(V).over(fr))
+        return d(V, S.sum("V", V, w) / w)
     if name == "volume_variation":
-        return d(F.stddev_samp(V).over(fr), F.avg(V).over(fr))
+        return d(F.sqrt(S.var("V", V, w)), S.sum("V", V, w) / w)
     if name == "price_volume_corr":
-        return d(F.covar_samp(C, V).over(fr), F.stddev_samp(C).over(fr) * F.stddev_samp(V).over(fr))
+        return d(S.covar("C", C, "V", V, w), F.sqrt(S.var("C", C, w)) * F.sqrt(S.var("V", V, w)))
     if name == "illiquidity":
-        return 1e6 * F.avg(d(F.abs(r), A)).over(fr)
+        return 1e6 * S.mean_skipping_nulls("illiq", d(F.abs(r), A), w)
     if name == "vwap_gap":
-        return d(C, d(F.sum(A).over(fr), F.sum(V).over(fr))) - 1
+        return d(C, d(S.sum("A", A, w), S.sum("V", V, w))) - 1
     if name == "range_position":
         lo = F.min(L).over(fr)
         return d(C - lo, F.max(H).over(fr) - lo)
     if name == "up_share":
-        return d(F.sum(F.when(x < 0, 0.0).otherwise(x)).over(fr), F.sum(F.abs(x)).over(fr))
+        return d(S.sum("up", F.when(x < 0, 0.0).otherwise(x), w), S.sum("absx", F.abs(x), w))
     if name == "overnight_gap":
-        return F.avg(d(O, F.col("C1")) - 1).over(fr)
+        return S.sum("gap", d(O, F.col("C1")) - 1, w) / w
     if name == "return_skewness":
-        return F.skewness(r).over(fr)
+        return S.skew("r", r, w)
     if name == "max_return":
         return F.max(r).over(fr)
     if name == "trend_slope":
-        nd = n.cast("double")
-        return d(F.covar_samp(C, nd).over(fr), F.var_samp(nd).over(fr) * C)
+        # The bar numbers of a full window are consecutive: their sample variance is w(w+1)/12.
+        return d(S.covar("C", C, "n", n.cast("double"), w), F.lit(w * (w + 1) / 12.0) * C)
     if name == "signed_volume":
-        return d(F.sum(F.signum(x) * V).over(fr), F.sum(V).over(fr))
+        return d(S.sum("sv", F.signum(x) * V, w), S.sum("V", V, w))
     if name == "path_efficiency":
-        return d(F.abs(C - lag("C", w)), F.sum(F.abs(x)).over(fr))
+        return d(F.abs(C - lag("C", w)), S.sum("absx", F.abs(x), w))
     if name == "market_beta":
         m = F.col("m")
-        return d(F.covar_samp(r, m).over(fr), F.var_samp(m).over(fr))
+        return d(S.covar("r", r, "m", m, w), S.var("m", m, w))
     if name == "drawdown":
         return F.col(dd[w])
     if name == "downside_deviation":
-        return F.sqrt(F.avg(F.when(r < 0, r * r).otherwise(0.0)).over(fr))
+        return F.sqrt(S.sum("neg2", F.when(r < 0, r * r).otherwise(0.0), w) / w)
+    if name == "worst_drawdown":
+        return F.min(F.col(dd[w])).over(fr)
+    if name == "rms_drawdown":
+        return F.sqrt(S.sum(f"dd{w}sq", F.col(dd[w]) * F.col(dd[w]), w) / w)
     return None
 
 
-def _second_pass(block: int, w: int, dd: dict[int, str]) -> Column:
-    fr = _frame(w)
-    col = F.col(dd[w])
-    if BLOCKS[block] == "worst_drawdown":
-        return F.min(col).over(fr)
-    return F.sqrt(F.avg(col * col).over(fr))
-
-
 def factor_table(traded: DataFrame, names: Iterable[str] = ALL_FACTORS,
                  keep: Sequence[str] = ()) -> DataFrame:
     """Wide factor table: ``DT, TRADE_CODE, *keep`` and the requested ``alpha_`` columns.
@@ -205,19 +261,14 @@ def factor_table(traded: DataFrame, names: Iterable[str] = ALL_FACTORS,
         base = base.select("*", *[
             (F.try_divide(F.col("C"), F.max("C").over(_frame(w))) - 1).alias(dd[w]) for w in WINDOWS
         ])
-
-    def masked(k: int, expr: Column) -> Column:
+    sums = _Sums()
+    exprs = []
+    for k in numbers:
         w = WINDOWS[(k - 1) % 5]
-        return F.when(F.col("n") >= 2 * w + 1, expr).cast("double").alias(factor_name(k))
-
-    first = [masked(k, _first_pass((k - 1) // 5, WINDOWS[(k - 1) % 5], dd))
-             for k in numbers if (k - 1) // 5 not in _SECOND_PASS]
-    stage = base.select("DT", "TRADE_CODE", *keep, "n", *dd.values(), *first)
-    second = [masked(k, _second_pass((k - 1) // 5, WINDOWS[(k - 1) % 5], dd))
-              for k in numbers if (k - 1) // 5 in _SECOND_PASS]
-    if second:
-        stage = stage.select("*", *second)
-    return stage.select("DT", "TRADE_CODE", *keep, *[factor_name(k) for k in numbers])
+        expr = _first_pass((k - 1) // 5, w, dd, sums)
+        exprs.append(F.when(F.col("n") >= 2 * w + 1, expr).cast("double").alias(factor_name(k)))
+    staged = sums.materialise(base) if sums.inputs else base
+    return staged.select("DT", "TRADE_CODE", *keep, *exprs)
 
 
 def to_long(wide: DataFrame, names: Sequence[str], keys: Sequence[str] = ("DT", "TRADE_CODE"),

@@ -47,4 +47,11 @@ def latest_bars(marketinfo: DataFrame, partitions: int | None = None) -> DataFra
     """
     n = partitions or shuffle_partitions(marketinfo)
     clustered = marketinfo.repartition(n, "TRADE_CODE")
-    return keep_latest(clustered, BAR_KEY, ["UPDATE_TIME"], marketinfo.columns)
+    return keep_latest(clustered, BAR_KEY, ["UPDATE_TIME", *version_tiebreak(marketinfo.columns)],
+                       marketinfo.columns)
+
+
+def version_tiebreak(columns) -> list[str]:
+    """Columns that order different versions written at the same UPDATE_TIME, so the choice
+    among them is the same on every run (greatest values first, nulls lowest)."""
+    return [c for c in columns if c not in (*BAR_KEY, "UPDATE_TIME")]

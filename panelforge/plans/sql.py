@@ -8,10 +8,15 @@ from __future__ import annotations
 
 MAIN_BOARD_SQL_LIST = "('000', '001', '002', '003', '600', '601', '603', '605')"
 
+# Different versions written at the same UPDATE_TIME: greatest values first, nulls lowest.
+VERSION_TIEBREAK = ", ".join(f"{c} DESC NULLS LAST" for c in (
+    "SEC_NAME", "OPEN", "HIGH", "LOW", "CLOSE", "PREV_CLOSE", "VOLUME", "AMOUNT", "PCT_CHG", "TURN",
+    "ADJ_FACTOR", "TRADE_STATUS", "IS_ST"))
+
 # One row per (DT, TRADE_CODE): the version with the latest UPDATE_TIME.
-BARS = """bars AS (
+BARS = f"""bars AS (
   SELECT * EXCLUDE (_rn) FROM (
-    SELECT *, row_number() OVER (PARTITION BY DT, TRADE_CODE ORDER BY UPDATE_TIME DESC) AS _rn
+    SELECT *, row_number() OVER (PARTITION BY DT, TRADE_CODE ORDER BY UPDATE_TIME DESC, {VERSION_TIEBREAK}) AS _rn
     FROM marketinfo) WHERE _rn = 1
 )"""
 
