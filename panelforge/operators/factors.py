@@ -212,8 +212,11 @@ def _first_pass(block: int, w: int, dd: dict[int, str], sums: _Sums) -> Column |
     if name == "range_position":
         lo = F.min(L).over(fr)
         return d(C - lo, F.max(H).over(fr) - lo)
+    up = S.sum("up", F.when(x > 0, x).otherwise(0.0), w)
+    down = S.sum("down", F.when(x < 0, -x).otherwise(0.0), w)
     if name == "up_share":
-        return d(S.sum("up", F.when(x < 0, 0.0).otherwise(x), w), S.sum("absx", F.abs(x), w))
+        # Up and down moves are summed apart, so a window without down moves gives exactly 1.
+        return d(up, up + down)
     if name == "overnight_gap":
         return S.sum("gap", d(O, F.col("C1")) - 1, w) / w
     if name == "return_skewness":
@@ -224,9 +227,15 @@ def _first_pass(block: int, w: int, dd: dict[int, str], sums: _Sums) -> Column |
         # The bar numbers of a full window are consecutive: their sample variance is w(w+1)/12.
         return d(S.covar("C", C, "n", n.cast("double"), w), F.lit(w * (w + 1) / 12.0) * C)
     if name == "signed_volume":
-        return d(S.sum("sv", F.signum(x) * V, w), S.sum("V", V, w))
+        v_up = S.sum("v_up", F.when(x > 0, V).otherwise(0.0), w)
+        v_down = S.sum("v_down", F.when(x < 0, V).otherwise(0.0), w)
+        v_flat = S.sum("v_flat", F.when(x == 0, V).otherwise(0.0), w)
+        return d(v_up - v_down, v_up + v_down + v_flat)
     if name == "path_efficiency":
-        return d(F.abs(C - lag("C", w)), S.sum("absx", F.abs(x), w))
+        # A path that only rises or only falls is exactly efficient.
+        moved = up + down
+        return F.when((moved > 0) & ((up == 0) | (down == 0)), F.lit(1.0)) \
+            .otherwise(d(F.abs(C - lag("C", w)), moved))
     if name == "market_beta":
         m = F.col("m")
         return d(S.covar("r", r, "m", m, w), S.var("m", m, w))
