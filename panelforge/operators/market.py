@@ -29,7 +29,7 @@ def daily_breadth(bars: DataFrame) -> DataFrame:
     listing = F.col("TRADE_STATUS") == "NEW_LISTING"
     pct = limit_pct("TRADE_CODE", "IS_ST", "DT")
     up = F.when(listing, F.lit(False)).otherwise(F.col("CLOSE") >= limit_up_price("PREV_CLOSE", pct))
-    down = ~listing & (F.col("CLOSE") <= limit_down_price("PREV_CLOSE", pct))
+    down = ~F.coalesce(listing, F.lit(False)) & (F.col("CLOSE") <= limit_down_price("PREV_CLOSE", pct))
     live = (F.col("VOLUME") > 0) & F.col("CLOSE").isNotNull() & F.col("PREV_CLOSE").isNotNull()
     return bars.groupBy("DT").agg(
         F.count(F.lit(1)).alias("bars"),

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from panelforge.operators.calendar import rebalances, sessions
 
 TRADING_DAYS = 252
+NAV_TOLERANCE = 1e-12
 
 
 def rebalance_dates(calendar: DataFrame, first_exec, last_dt) -> DataFrame:
@@ -175,7 +176,8 @@ def drawdown_periods(returns: DataFrame) -> DataFrame:
     """
     order = Window.orderBy("DT")
     prior_max = F.max("nav").over(order.rowsBetween(Window.unboundedPreceding, -1))
-    s = returns.select("DT", "nav", (F.col("nav") < prior_max).alias("_under"))
+    # A shortfall below NAV_TOLERANCE is rounding noise of the compounding, not a drawdown.
+    s = returns.select("DT", "nav", (F.col("nav") < prior_max - NAV_TOLERANCE).alias("_under"))
     s = s.select("*", F.lag("DT").over(order).alias("_prev_dt"), F.lead("DT").over(order).alias("_next_dt"),
                  F.lag("nav").over(order).alias("_prev_nav"),
                  F.lag("_under").over(order).alias("_prev_under"))

@@ -80,7 +80,9 @@ def history_source_diff(history: DataFrame, bars: DataFrame) -> DataFrame:
     compared = ("OPEN", "HIGH", "LOW", "CLOSE", "VOLUME")
     hist = history.groupBy("DT", "TRADE_CODE").agg(
         F.count_distinct(F.struct(*compared)).alias("_versions"),
-        F.min(F.struct(*compared)).alias("_h"))
+        # Among different stored versions the smallest wins, present values before missing ones.
+        F.min(F.struct(*[x for c in compared for x in (F.col(c).isNull().alias(f"{c}_missing"), F.col(c))]))
+        .alias("_h"))
     hist = hist.select("DT", "TRADE_CODE", "_versions",
                        *[F.col(f"_h.{c}").alias(f"h_{c}") for c in compared])
     scope_codes = history.select("TRADE_CODE").distinct()

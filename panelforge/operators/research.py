@@ -40,7 +40,9 @@ def winsorize(wide: DataFrame, names: Sequence[str], low: float = 0.01, high: fl
     qs = F.array(F.lit(low), F.lit(high))
     bounds = wide.groupBy("DT").agg(*[F.percentile_approx(n, qs, accuracy).alias(f"_q_{n}") for n in names])
     j = wide.join(F.broadcast(bounds), "DT")
-    cols = [F.least(F.greatest(F.col(n), F.col(f"_q_{n}")[0]), F.col(f"_q_{n}")[1]).alias(n) for n in names]
+    # greatest and least skip nulls, so a missing value is kept missing explicitly.
+    cols = [F.when(F.col(n).isNotNull(), F.least(F.greatest(F.col(n), F.col(f"_q_{n}")[0]), F.col(f"_q_{n}")[1]))
+            .alias(n) for n in names]
     keep = [c for c in wide.columns if c not in names]
     return j.select(*keep, *cols)
 

@@ -203,7 +203,7 @@ stats AS (SELECT count(*) AS n, avg(ret) AS mean_ret, stddev_samp(ret) * sqrt(25
   least((SELECT min(dd) FROM ddr), 0.0) AS max_drawdown
 FROM stats""")
 DRAWDOWN_PERIODS_SQL = sql.with_ctes(*_CTES, """u AS (
-  SELECT DT, nav, nav < max(nav) OVER (ORDER BY DT ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS under,
+  SELECT DT, nav, nav < max(nav) OVER (ORDER BY DT ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 1e-12 AS under,
          lag(DT) OVER (ORDER BY DT) AS prev_dt, lag(nav) OVER (ORDER BY DT) AS prev_nav,
          lead(DT) OVER (ORDER BY DT) AS next_dt
   FROM rets),
@@ -211,7 +211,7 @@ u2 AS (SELECT *, coalesce(lag(under) OVER (ORDER BY DT), false) AS prev_under FR
 g AS (SELECT *, sum(CASE WHEN under AND NOT prev_under THEN 1 ELSE 0 END)
               OVER (ORDER BY DT ROWS UNBOUNDED PRECEDING) AS ep FROM u2)""",
                                      body="""SELECT arg_min(prev_dt, DT) AS peak_dt, arg_min(DT, (nav, DT)) AS trough_dt,
-  arg_max(next_dt, DT) AS recovery_dt, min(nav) / arg_min(prev_nav, DT) - 1 AS depth
+  arg_max_null(next_dt, DT) AS recovery_dt, min(nav) / arg_min(prev_nav, DT) - 1 AS depth
 FROM g WHERE under GROUP BY ep""")
 ROLLING_PERFORMANCE_SQL = sql.with_ctes(*_CTES, """body AS (SELECT * FROM rets WHERE DT > (SELECT min(DT) FROM rets)),
 rl AS (SELECT DT, count(*) OVER w AS n, product(1 + ret) OVER w - 1 AS trailing_return,

@@ -99,7 +99,9 @@ firsts AS (SELECT DT, TRADE_CODE, min(UPDATE_TIME) AS fw FROM rows GROUP BY 1, 2
 FROM rows r JOIN firsts f USING (DT, TRADE_CODE) WHERE CAST(r.UPDATE_TIME AS DATE) > r.DT""")
 HISTORY_SOURCE_RECONCILE_SQL = sql.with_ctes(HISTORY_CTES, sql.BARS, """hk AS (
   SELECT DT, TRADE_CODE, count(DISTINCT (OPEN, HIGH, LOW, CLOSE, VOLUME)) AS versions,
-         min(struct_pack(OPEN, HIGH, LOW, CLOSE, VOLUME)) AS v FROM hist GROUP BY 1, 2),
+         min(struct_pack(o_missing := OPEN IS NULL, OPEN, h_missing := HIGH IS NULL, HIGH,
+                         l_missing := LOW IS NULL, LOW, c_missing := CLOSE IS NULL, CLOSE,
+                         v_missing := VOLUME IS NULL, VOLUME)) AS v FROM hist GROUP BY 1, 2),
 hv AS (SELECT DT, TRADE_CODE, versions, v.OPEN AS h_open, v.HIGH AS h_high, v.LOW AS h_low, v.CLOSE AS h_close,
               v.VOLUME AS h_volume FROM hk),
 sv AS (SELECT * FROM bars WHERE DT <= (SELECT m FROM mark)

@@ -56,3 +56,8 @@ def table(spark: SparkSession, log: str) -> DataFrame:
     """The bar table: each key's latest committed version, deleted keys absent."""
     changes = epochs.read_log(spark, log, CHANGE_SCHEMA).drop("epoch")
     return fd.live_state(fd.key_winners(changes))
+
+
+def table_from_batch(feed: DataFrame) -> DataFrame:
+    """The table a whole static feed converges to, in one pass (for backfills and checks)."""
+    return fd.live_state(fd.key_winners(fd.normalized(feed)))

@@ -103,7 +103,8 @@ def test_single_csv_replaces_the_file_whole(spark, tmp_path):
     single_csv(spark.createDataFrame([("B", 0.5), ("C", 0.5)], "code string, w double"), target)
     back = spark.read.option("header", "true").schema("code string, w double").csv(target).collect()
     assert sorted(r.code for r in back) == ["B", "C"]
-    assert [p.name for p in tmp_path.iterdir()] == ["basket.csv"]
+    # Only the file (and the local file system's checksum beside it) remains: no staging folder.
+    assert [p.name for p in tmp_path.iterdir() if not p.name.startswith(".")] == ["basket.csv"]
 
 
 @pytest.mark.parametrize("parts", [1, 3, 7])
