@@ -35,12 +35,13 @@ class Ridge:
     features: list[str]
 
     def predict(self) -> Column:
-        """The prediction as a native expression (stays inside whole-stage codegen)."""
-        expr = F.lit(float(self.intercept))
-        for name, coef in zip(self.features, self.coefficients):
-            if coef != 0.0:
-                expr = expr + F.lit(float(coef)) * F.col(name)
-        return expr
+        """The prediction as a native expression, summed as a balanced tree so the generated code
+        stays shallow (a chain of 120 additions nests too deeply to compile)."""
+        terms = [F.lit(float(self.intercept))] + [F.lit(float(c)) * F.col(n)
+                                                   for n, c in zip(self.features, self.coefficients) if c != 0.0]
+        while len(terms) > 1:
+            terms = [terms[i] + terms[i + 1] if i + 1 < len(terms) else terms[i] for i in range(0, len(terms), 2)]
+        return terms[0]
 
     def table(self, spark) -> DataFrame:
         rows = [("intercept", float(self.intercept))] + [(f, float(c)) for f, c in zip(self.features, self.coefficients)]
@@ -67,13 +68,52 @@ def rank_ic(scored: DataFrame, pred: str = "pred", label: str = "label", min_n:
     return spearman(scored, ["signal_date"], pred, label, min_n)
 
 
+def _solve_from_totals(v: np.ndarray, d: int, lam: float) -> tuple[float, np.ndarray]:
+    """Ridge intercept and coefficients from summed [1, x] Gram matrix and x'y (exact closed form)."""
+    xx = v[: d * d].reshape(d, d)
+    xy = v[d * d: d * d + d]
+    n = xx[0, 0]
+    if n <= 0:
+        return 0.0, np.zeros(d - 1)
+    mean_x, mean_y = xx[0, 1:] / n, xy[0] / n
+    sxx = xx[1:, 1:] / n - np.outer(mean_x, mean_x)
+    sxy = xy[1:] / n - mean_x * mean_y
+    b = np.linalg.solve(sxx + lam * np.eye(d - 1), sxy) if lam > 0 else np.linalg.lstsq(sxx, sxy, rcond=None)[0]
+    return float(mean_y - mean_x @ b), b
+
+
+def gram_totals(rows: DataFrame, features: Sequence[str], label: str = "label") -> np.ndarray:
+    """Sum over rows of the [1, x] Gram matrix, x'y and y'y, in one distributed pass.
+
+    Each signal date's cross-section is reduced to its matrices inside its own task; the
+    per-date matrices are then summed by a partial aggregate. Only (p + 1)^2 numbers reach the
+    driver, however many rows are summed.
+    """
+    features = list(features)
+    d = len(features) + 1
+    schema = T.StructType([T.StructField("signal_date", T.DateType()), T.StructField("i", T.LongType()),
+                           T.StructField("v", T.DoubleType())])
+    per_date = rows.where(F.col(label).isNotNull()).select("signal_date", F.col(label).alias("label"), *features) \
+        .groupBy("signal_date").applyInPandas(_gram(features, "signal_date"), schema)
+    totals = np.zeros(d * d + d + 1)
+    for r in per_date.groupBy("i").agg(F.sum("v").alias("v")).collect():
+        totals[r["i"]] = r["v"]
+    return totals
+
+
 def tune_ridge(train: DataFrame, valid: DataFrame, features: Sequence[str], grid=LAMBDA_GRID):
     """Fit every penalty on ``train`` and rank them by mean per-date rank IC on ``valid``.
 
-    Returns the result table and the chosen model (greatest mean IC, ties to the larger lambda).
+    The training Gram matrix is aggregated once and every penalty is solved from it. Returns the
+    result table and the chosen model (greatest mean IC, ties to the larger lambda).
     """
     spark = train.sparkSession
-    models = [fit_ridge(train, features, lam) for lam in grid]
+    features = list(features)
+    totals = gram_totals(train, features)
+    models = []
+    for lam in grid:
+        b0, b = _solve_from_totals(totals, len(features) + 1, lam)
+        models.append(Ridge(lam, b0, [float(c) for c in b], features))
     scored = None
     for m in models:
         part = valid.select("signal_date", "label", m.predict().alias("pred")).withColumn("lambda", F.lit(m.lam))
@@ -136,19 +176,8 @@ def _solve(features: Sequence[str], lam: float, key: str):
 
     def per_key(pdf: pd.DataFrame) -> pd.DataFrame:
         v = pdf.sort_values("i")["v"].to_numpy()
-        xx = v[: d * d].reshape(d, d)
-        xy = v[d * d: d * d + d]
-        n = xx[0, 0]
-        coef = np.zeros(d)
-        if n > 0:
-            mean_x = xx[0, 1:] / n
-            mean_y = xy[0] / n
-            sxx = xx[1:, 1:] / n - np.outer(mean_x, mean_x)
-            sxy = xy[1:] / n - mean_x * mean_y
-            b = np.linalg.solve(sxx + lam * np.eye(d - 1), sxy) if lam > 0 else np.linalg.lstsq(sxx, sxy, rcond=None)[0]
-            coef[1:] = b
-            coef[0] = mean_y - mean_x @ b
-        return pd.DataFrame({key: [pdf[key].iloc[0]], "coef": [coef.tolist()]})
+        b0, b = _solve_from_totals(v, d, lam)
+        return pd.DataFrame({key: [pdf[key].iloc[0]], "coef": [[b0, *b.tolist()]]})
     return per_key
 
 

@@ -28,8 +28,6 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
-        # The factor tables carry 120+ columns; keep whole-stage code generation for them.
-        .config("spark.sql.codegen.maxFields", "1000")
         # A symbol's full history (25 years is about 6,000 bars) stays in memory per window.
         .config("spark.sql.windowExec.buffer.in.memory.threshold", "65536")
     )
