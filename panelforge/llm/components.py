@@ -29,13 +29,14 @@ def components(links: DataFrame) -> DataFrame:
 
     The component is the least node that links reach. Two steps alternate until nothing changes:
     larger neighbours move to a node's least neighbour, then lesser ones do. The number of rounds
-    grows with the logarithm of the longest chain. Each round is a written table, so a lost
-    executor costs at most one round, and no node's neighbours are gathered in one place.
+    grows with the logarithm of the longest chain. Each step is a written table, so a lost
+    executor costs at most one step, and no node's neighbours are gathered in one place.
     """
     spark = links.sparkSession
-    before = None
+    written = lambda table: write_parquet(table, run_folder(spark, "components"))
+    links, before = written(links), None
     while True:
-        links = write_parquet(_starred(_starred(links, True), False), run_folder(spark, "components"))
+        links = written(_starred(written(_starred(links, True)), False))
         state = links.agg(F.count("*"), F.sum(F.hash("high", "low").cast("long"))).first()
         if state == before:
             return links.select(F.col("high").alias("node"), F.col("low").alias("component")).unionByName(

@@ -164,7 +164,8 @@ def near_copies(docs: DataFrame, percent: int = 80) -> DataFrame:
     the least doc_id that links reach. Words are runs of characters other than ASCII white space,
     with A-Z in lower case. Fewer than five words are one shingle. A text without words, or a null
     one, has none and links with nothing. A row without a doc_id links with nothing either and has
-    no component. Repeated rows are kept. Other columns are not looked at.
+    no component. Repeated rows are kept; rows
+    with one doc_id and different texts share a component. Other columns are not looked at.
     """
     spark = docs.sparkSession
     docs = docs.select("doc_id", "text")
@@ -178,16 +179,16 @@ def near_copies(docs: DataFrame, percent: int = 80) -> DataFrame:
     starts = full.join(first.select(F.col("first_id").alias("doc_id")).distinct(), "doc_id", "left_semi") \
         .select("doc_id", F.explode("paths").alias("path")).distinct()
     subtrees = starts.groupBy("path").agg(
-        F.count("*").alias("members"), F.sum(F.xxhash64("doc_id").cast("decimal(20,0)")).alias("content"), F.min("doc_id").alias("least")) \
+        F.count("*").alias("members"), F.bit_xor(F.xxhash64("doc_id")).alias("content"), F.min("doc_id").alias("least")) \
         .where("members > 1").groupBy("members", "content", "least").agg(F.min("path").alias("path"))
     blocks = F.ceil(F.col("members") / BLOCK).cast("int")
     own = F.pmod(F.xxhash64("doc_id"), blocks).cast("int")
     placed = starts.join(subtrees.select("path", "members"), "path") \
         .select("doc_id", "path", own.alias("own"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other")) \
         .select("doc_id", "path", F.struct(F.least("own", "other"), F.greatest("own", "other")).cast("string").alias("blocks"))
-    tasks = docs.dropDuplicates(["doc_id"]).join(placed.hint("shuffle_hash"), "doc_id") \
+    tasks = docs.join(placed.hint("shuffle_hash"), "doc_id") \
         .repartition("path", "blocks").sortWithinPartitions("path", "blocks")
-    links = tasks.mapInArrow(_joined(percent), "high long, low long").distinct()
+    links = tasks.mapInArrow(_joined(percent), "high long, low long").where("high > low").distinct()
 
     found = components(links)
     members = first.join(found, F.col("first_id") == F.col("node"), "left") \
