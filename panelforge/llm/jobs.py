@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from panelforge.llm import decontamination, mixing, ngram_join, quality, sharding
+from panelforge.llm import decontamination, language, mixing, ngram_join, quality, sharding
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -35,3 +35,14 @@ def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's measures and the verdict of the quality rules."""
     return quality.quality_report(_table(spark, folder, "documents"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's language, learned from three quarters of the labelled documents.
+
+    The rest, picked by a checksum of the doc_id, is marked ``held_out`` to measure accuracy on.
+    """
+    docs = _table(spark, folder, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    model = language.train(docs.where(~held_out))
+    return language.identify(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "spans")
