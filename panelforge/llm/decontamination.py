@@ -21,13 +21,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from panelforge.llm.words import pieces
+from panelforge.llm.words import PLAIN_LOWER, pieces
 
 WINDOW_WORDS = 10
 BLOCK_BYTES = 16 << 20
 
-#: Digits, letters in lower case and all non-ASCII bytes are parts of words; the rest separates.
-_WORDS = bytes(c if 48 <= c <= 57 or 97 <= c <= 122 or c >= 128 else c + 32 if 65 <= c <= 90 else 32 for c in range(256))
 _HEAD = 16
 
 
@@ -39,7 +37,7 @@ class Window(NamedTuple):
 
 def _plain(text: bytes) -> bytes:
     """The words of a text, each followed by one blank."""
-    words = text.translate(_WORDS).split()
+    words = text.translate(PLAIN_LOWER).split()
     return b" ".join(words) + b" " if words else b""
 
 

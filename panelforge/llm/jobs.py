@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from panelforge.llm import decontamination, language, mixing, ngram_join, quality, sharding
+from panelforge.llm import decontamination, html_text, language, licenses, mixing, ngram_join, passages, quality, sharding
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -46,3 +46,18 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
     model = language.train(docs.where(~held_out))
     return language.identify(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "spans")
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of each web page."""
+    return html_text.extract(_table(spark, folder, "pages"))
+
+
+def license_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence notices and texts in the documents, with their places."""
+    return licenses.find_licenses(_table(spark, folder, "documents"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages of 50 words or more that documents share with an earlier one."""
+    return passages.repeated_passages(_table(spark, folder, "documents"))

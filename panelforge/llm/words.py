@@ -20,6 +20,8 @@ _WHITE = b"\t\n\x0b\x0c\r"
 SPACED = bytes.maketrans(_WHITE, b" " * len(_WHITE))
 #: The same, with A-Z in lower case.
 SPACED_LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in SPACED)
+#: Only digits, letters and non-ASCII characters make words, with A-Z in lower case.
+PLAIN_LOWER = bytes(c if 48 <= c <= 57 or 97 <= c <= 122 or c >= 128 else c + 32 if 65 <= c <= 90 else 32 for c in range(256))
 
 _BASE, _BASE_INVERSE = 0x9E3779B97F4A7C15, pow(0x9E3779B97F4A7C15, -1, 1 << 64)
 _powers: dict[int, np.ndarray] = {}
