@@ -44,8 +44,12 @@ def live_state(winners: DataFrame) -> DataFrame:
 
 
 def state_as_of(feed: DataFrame, as_of) -> DataFrame:
-    """The bar table as it stood at ``as_of`` (messages committed at or before it)."""
-    known = normalized(feed).where(F.col("COMMIT_TS") <= F.lit(as_of).cast("timestamp_ntz"))
+    """The bar table as it stood at ``as_of`` (messages committed at or before it).
+
+    ``as_of`` is exchange local time, so it travels as text: a Python time would become an instant
+    of the machine's time zone first.
+    """
+    known = normalized(feed).where(F.col("COMMIT_TS") <= F.lit(str(as_of)).cast("timestamp_ntz"))
     return live_state(key_winners(known)).drop("MSG_ID")
 
 

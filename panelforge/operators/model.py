@@ -171,19 +171,26 @@ def _gram(features: Sequence[str], key: str):
     return per_key
 
 
-def _solve(features: Sequence[str], lam: float, key: str):
+def _solve(features: Sequence[str], grid: Sequence[float], key: str):
     d = len(features) + 1
 
     def per_key(pdf: pd.DataFrame) -> pd.DataFrame:
         v = pdf.sort_values("i")["v"].to_numpy()
-        b0, b = _solve_from_totals(v, d, lam)
-        return pd.DataFrame({key: [pdf[key].iloc[0]], "coef": [[b0, *b.tolist()]]})
+        solved = [_solve_from_totals(v, d, lam) for lam in grid]
+        return pd.DataFrame({key: [pdf[key].iloc[0]] * len(grid), "lambda": list(grid),
+                             "coef": [[b0, *b.tolist()] for b0, b in solved]})
     return per_key
 
 
 def walk_forward(samples_std: DataFrame, scoring_std: DataFrame, schedule: DataFrame, features: Sequence[str],
                  lam: float = 0.1) -> DataFrame:
-    """Score every signal date with a ridge fitted on all samples whose label was known by then.
+    """Score every signal date with a ridge fitted on all samples whose label was known by then."""
+    return walk_forward_grid(samples_std, scoring_std, schedule, features, [lam]).drop("lambda")
+
+
+def walk_forward_grid(samples_std: DataFrame, scoring_std: DataFrame, schedule: DataFrame,
+                      features: Sequence[str], grid: Sequence[float] = LAMBDA_GRID) -> DataFrame:
+    """Walk-forward scores for every penalty: ``signal_date, TRADE_CODE, lambda, pred``.
 
     Each sample's sufficient statistics (Gram matrix of [1, x], x'y) are summed per knowledge
     date (its label's end) inside the task holding that date, accumulated over dates by a
@@ -197,7 +204,8 @@ def walk_forward(samples_std: DataFrame, scoring_std: DataFrame, schedule: DataF
     cum = per_date.select("known", "i", F.sum("v").over(
         Window.partitionBy("i").orderBy("known").rowsBetween(Window.unboundedPreceding, 0)).alias("v"))
     # As-of lookup on date-level tables: the latest knowledge date on or before each signal date.
-    marks = per_date.select(F.col("known").alias("D"), F.col("known").alias("_k"), F.lit(0).alias("_sig")).distinct() \
+    known = F.col("next_exec_date")
+    marks = samples_std.select(known.alias("D"), known.alias("_k"), F.lit(0).alias("_sig")).distinct() \
         .unionByName(schedule.select(F.col("signal_date").alias("D"), F.lit(None).cast("date").alias("_k"),
                                      F.lit(1).alias("_sig")).distinct())
     upto = Window.orderBy("D", "_sig").rowsBetween(Window.unboundedPreceding, 0)
@@ -205,10 +213,31 @@ def walk_forward(samples_std: DataFrame, scoring_std: DataFrame, schedule: DataF
         .where((F.col("_sig") == 1) & F.col("known").isNotNull()) \
         .select(F.col("D").alias("signal_date"), "known")
     stats = cum.join(F.broadcast(latest_known), "known").select("signal_date", "i", "v")
-    coef_schema = T.StructType([T.StructField("signal_date", T.DateType()),
+    coef_schema = T.StructType([T.StructField("signal_date", T.DateType()), T.StructField("lambda", T.DoubleType()),
                                 T.StructField("coef", T.ArrayType(T.DoubleType()))])
-    coefs = stats.groupBy("signal_date").applyInPandas(_solve(features, lam, "signal_date"), coef_schema)
+    coefs = stats.groupBy("signal_date").applyInPandas(_solve(features, grid, "signal_date"), coef_schema)
     x = F.array(F.lit(1.0), *[F.col(f) for f in features])
     dot = F.aggregate(F.zip_with("coef", x, lambda a, b: a * b), F.lit(0.0), lambda acc, v: acc + v)
     scored = scoring_std.join(coefs, scoring_std.DT == coefs.signal_date)
-    return scored.select("signal_date", "TRADE_CODE", dot.alias("pred"))
+    return scored.select("signal_date", "TRADE_CODE", "lambda", dot.alias("pred"))
+
+
+def penalties_known_by_date(scores: DataFrame, samples: DataFrame, default: float = 0.1) -> DataFrame:
+    """``signal_date, lambda, mean_ic``: for each signal date the penalty that had worked best by then.
+
+    ``scores`` are walk-forward scores of several penalties. Their rank correlation with the labels
+    of ``samples`` counts from the date on which these labels were known, so later labels never
+    change an earlier choice. Ties go to the larger penalty; before any label is known it is
+    ``default``. All tables here have one row per date and penalty.
+    """
+    labelled = scores.join(samples.select("signal_date", "TRADE_CODE", "label"), ["signal_date", "TRADE_CODE"])
+    known = samples.groupBy("signal_date").agg(F.max("next_exec_date").alias("D"))
+    found = spearman(labelled, ["signal_date", "lambda"], "pred", "label", 3).join(known, "signal_date") \
+        .select("D", "lambda", "ic", F.lit(None).cast("date").alias("signal_date"))
+    asked = scores.select("signal_date", "lambda").distinct() \
+        .select(F.col("signal_date").alias("D"), "lambda", F.lit(None).cast("double").alias("ic"), "signal_date")
+    so_far = Window.partitionBy("lambda").orderBy("D").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    means = found.unionByName(asked).withColumn("mean_ic", F.avg("ic").over(so_far)).where("signal_date is not null")
+    best = F.max(F.when(F.col("mean_ic").isNotNull(), F.struct("mean_ic", "lambda")))
+    return means.groupBy("signal_date").agg(best.alias("best")).select(
+        "signal_date", F.coalesce("best.lambda", F.lit(default)).alias("lambda"), "best.mean_ic")

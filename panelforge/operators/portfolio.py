@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from panelforge.operators.calendar import rebalances, sessions
 
 TRADING_DAYS = 252
-NAV_TOLERANCE = 1e-12
 
 
 def rebalance_dates(calendar: DataFrame, first_exec, last_dt) -> DataFrame:
@@ -161,7 +160,7 @@ def performance_summary(returns: DataFrame) -> DataFrame:
     return marked.agg(
         n.cast("bigint").alias("sessions"),
         (last_nav - 1).alias("total_return"),
-        (F.pow(last_nav, F.lit(float(TRADING_DAYS)) / n) - 1).alias("annual_return"),
+        (F.pow(last_nav, F.try_divide(F.lit(float(TRADING_DAYS)), n)) - 1).alias("annual_return"),
         vol.alias("annual_vol"),
         F.when(vol != 0, mean * TRADING_DAYS / vol).alias("sharpe"),
         F.least(F.min("_dd"), F.lit(0.0)).alias("max_drawdown"),
@@ -176,8 +175,7 @@ def drawdown_periods(returns: DataFrame) -> DataFrame:
     """
     order = Window.orderBy("DT")
     prior_max = F.max("nav").over(order.rowsBetween(Window.unboundedPreceding, -1))
-    # A shortfall below NAV_TOLERANCE is rounding noise of the compounding, not a drawdown.
-    s = returns.select("DT", "nav", (F.col("nav") < prior_max - NAV_TOLERANCE).alias("_under"))
+    s = returns.select("DT", "nav", (F.col("nav") < prior_max).alias("_under"))
     s = s.select("*", F.lag("DT").over(order).alias("_prev_dt"), F.lead("DT").over(order).alias("_next_dt"),
                  F.lag("nav").over(order).alias("_prev_nav"),
                  F.lag("_under").over(order).alias("_prev_under"))

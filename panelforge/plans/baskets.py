@@ -1,7 +1,8 @@
 """Weekly top-N baskets picked by 20-bar momentum, limit-aware on both T-1 and T.
 
-This is the strategy's selection stage with a transparent score (``alpha_005``), so every
-step can be checked exactly; the model-driven strategy swaps in model predictions.
+This is the strategy's selection stage with a transparent score, so every step can be checked
+exactly; the model-driven strategy swaps in model predictions. The single steps are shown on the
+slower 60-bar momentum, as a stand-in for such predictions.
 """
 
 from __future__ import annotations
@@ -20,6 +21,8 @@ from panelforge.sources import tables
 
 # The 20-bar momentum factor (C / lag(C, 20) - 1), the transparent score of the weekly baskets.
 MOMENTUM_FACTOR = "alpha_003"
+# The 60-bar one, on which the single selection steps and the live basket are shown.
+STAND_IN_FACTOR = "alpha_005"
 
 
 @dataclass
@@ -35,11 +38,10 @@ class SelectionFrames:
     signals: DataFrame
 
 
-def momentum_scores(bars: DataFrame) -> DataFrame:
-    """``DT, TRADE_CODE, IS_ST, pred`` with pred the 20-bar momentum (alpha_003) of each traded bar."""
+def momentum_scores(bars: DataFrame, factor: str = MOMENTUM_FACTOR) -> DataFrame:
+    """``DT, TRADE_CODE, IS_ST, pred`` with pred one momentum factor of each traded bar."""
     traded = traded_bars(bars, keep=["IS_ST"])
-    return factor_table(traded, [MOMENTUM_FACTOR], keep=["IS_ST"]) \
-        .withColumnRenamed(MOMENTUM_FACTOR, "pred")
+    return factor_table(traded, [factor], keep=["IS_ST"]).withColumnRenamed(factor, "pred")
 
 
 def select_baskets(bars: DataFrame, calendar: DataFrame, scored: DataFrame,
@@ -56,10 +58,10 @@ def select_baskets(bars: DataFrame, calendar: DataFrame, scored: DataFrame,
 
 
 def momentum_selection(spark: SparkSession, folder: str, top_n: int = 10,
-                       reserve: int | None = None) -> SelectionFrames:
+                       reserve: int | None = None, factor: str = MOMENTUM_FACTOR) -> SelectionFrames:
     bars = latest_bars(tables.marketinfo(spark, folder))
     calendar = tables.trade_calendar(spark, folder)
-    return select_baskets(bars, calendar, momentum_scores(bars), top_n, reserve)
+    return select_baskets(bars, calendar, momentum_scores(bars, factor), top_n, reserve)
 
 
 def weekly_momentum_baskets(spark: SparkSession, folder: str, top_n: int = 10,
@@ -70,23 +72,23 @@ def weekly_momentum_baskets(spark: SparkSession, folder: str, top_n: int = 10,
 
 def signal_day_filter(spark: SparkSession, folder: str) -> DataFrame:
     """Momentum scores on each signal date, minus stocks at limit-up that day."""
-    return momentum_selection(spark, folder).scores
+    return momentum_selection(spark, folder, factor=STAND_IN_FACTOR).scores
 
 
 def top_n_candidates(spark: SparkSession, folder: str, top_n: int = 10,
                      reserve: int | None = None) -> DataFrame:
     """The best ``top_n`` plus ``reserve`` scores per signal date, with their rank."""
-    return momentum_selection(spark, folder, top_n, reserve).candidates
+    return momentum_selection(spark, folder, top_n, reserve, STAND_IN_FACTOR).candidates
 
 
 def execution_day_filter(spark: SparkSession, folder: str) -> DataFrame:
     """Candidates that can be bought on their execution date."""
-    return momentum_selection(spark, folder).survivors
+    return momentum_selection(spark, folder, factor=STAND_IN_FACTOR).survivors
 
 
 def backfill_basket(spark: SparkSession, folder: str, top_n: int = 10) -> DataFrame:
     """Baskets refilled from the reserve after execution-day drops."""
-    return momentum_selection(spark, folder, top_n).basket
+    return momentum_selection(spark, folder, top_n, factor=STAND_IN_FACTOR).basket
 
 
 def assign_weights(spark: SparkSession, folder: str) -> DataFrame:
@@ -116,7 +118,7 @@ def provisional_signal(spark: SparkSession, folder: str, top_n: int = 10) -> Dat
     exec_date = cal_ops.sessions(calendar).where(F.col("DT") > F.lit(signal_date)) \
         .agg(F.min("DT")).first()[0] if signal_date is not None else None
     schedule = spark.createDataFrame([(signal_date, exec_date)], "signal_date date, exec_date date")
-    scores = sel.signal_scores(momentum_scores(bars), sel.limit_up_flags(bars), schedule)
+    scores = sel.signal_scores(momentum_scores(bars, STAND_IN_FACTOR), sel.limit_up_flags(bars), schedule)
     return sel.provisional_basket(scores.join(F.broadcast(schedule), "signal_date"), top_n)
 
 
@@ -132,11 +134,11 @@ def weekly_schedule(spark: SparkSession, folder: str) -> DataFrame:
 
 # Reference SQL of the jobs above, over the raw tables registered as views.
 WEEKLY_MOMENTUM_BASKETS_SQL = sql.with_ctes(*sql.SIGNALS_CTES, body="SELECT * FROM signals")
-SIGNAL_DAY_FILTER_SQL = sql.with_ctes(*sql.SIGNALS_CTES, body="SELECT * FROM scores")
-TOP_N_CANDIDATES_SQL = sql.with_ctes(*sql.SIGNALS_CTES, body="SELECT * FROM cands")
-EXECUTION_DAY_FILTER_SQL = sql.with_ctes(*sql.SIGNALS_CTES, body="SELECT * FROM surv")
+SIGNAL_DAY_FILTER_SQL = sql.with_ctes(*sql.STAND_IN_CTES, body="SELECT * FROM scores")
+TOP_N_CANDIDATES_SQL = sql.with_ctes(*sql.STAND_IN_CTES, body="SELECT * FROM cands")
+EXECUTION_DAY_FILTER_SQL = sql.with_ctes(*sql.STAND_IN_CTES, body="SELECT * FROM surv")
 BACKFILL_BASKET_SQL = sql.with_ctes(
-    *sql.SIGNALS_CTES, body="SELECT signal_date, exec_date, TRADE_CODE, pred, rank, pos, "
+    *sql.STAND_IN_CTES, body="SELECT signal_date, exec_date, TRADE_CODE, pred, rank, pos, "
                             "rank > 10 AS from_reserve FROM basket")
 ASSIGN_WEIGHTS_SQL = WEEKLY_MOMENTUM_BASKETS_SQL
 LATEST_SIGNAL_SQL = sql.with_ctes(
@@ -146,7 +148,7 @@ LIMIT_UP_FLAGS_SQL = sql.with_ctes(sql.BARS, sql.FLAGS, body="SELECT * FROM flag
 SESSION_PAIRS_SQL = sql.with_ctes(sql.SCHEDULE, body="SELECT * FROM pairs WHERE signal_date IS NOT NULL")
 WEEKLY_SCHEDULE_SQL = sql.with_ctes(sql.SCHEDULE, body="SELECT * FROM sched")
 PROVISIONAL_SIGNAL_SQL = sql.with_ctes(
-    sql.BARS, sql.TRADED, sql.FLAGS, sql.MOMENTUM,
+    sql.BARS, sql.TRADED, sql.FLAGS, sql.SLOW_MOMENTUM,
     f"""live AS (
   SELECT (SELECT max(DT) FROM marketinfo) AS signal_date,
          (SELECT min(CAL_DATE) FROM trade_calendar WHERE IS_OPEN

@@ -85,7 +85,9 @@ class Research:
 
     @cached_property
     def pairs(self) -> DataFrame:
-        return rs.ic_pairs(to_long(self.wide, ALL_FACTORS), self.labels, self.schedule)
+        signal_dates = self.schedule.select(F.col("signal_date").alias("DT")).distinct()
+        at_signal = self.wide.join(F.broadcast(signal_dates), "DT", "left_semi")
+        return rs.ic_pairs(to_long(at_signal, ALL_FACTORS), self.labels, self.schedule)
 
 
 def standardize_factors(spark: SparkSession, folder: str) -> DataFrame:

@@ -63,6 +63,8 @@ MOMENTUM = """mom AS (
   FROM traded
 )"""
 
+SLOW_MOMENTUM = MOMENTUM.replace("n >= 41", "n >= 121").replace("lag(C, 20)", "lag(C, 60)")
+
 # Every selection step of the weekly momentum baskets.
 SELECTION = f"""scores AS (
   SELECT s.signal_date, m.TRADE_CODE, m.pred
@@ -99,3 +101,4 @@ def with_ctes(*ctes: str, body: str) -> str:
 
 
 SIGNALS_CTES = (BARS, TRADED, FLAGS, SCHEDULE, MOMENTUM, SELECTION)
+STAND_IN_CTES = (BARS, TRADED, FLAGS, SCHEDULE, SLOW_MOMENTUM, SELECTION)

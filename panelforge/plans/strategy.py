@@ -1,8 +1,8 @@
 """The full weekly strategy, the daily entry point and the basket export.
 
-``run_strategy`` chains every stage: universe, factors, labels, split, penalty tuning, scoring,
-limit-aware selection and the backtest tables. Scores come from walk-forward refits with the
-tuned penalty, so each basket only uses labels that were known on its signal date.
+``run_strategy`` chains every stage: universe, factors, labels, penalty tuning, scoring,
+limit-aware selection and the backtest tables. Each week's model and its penalty are chosen from
+labels that were known on its signal date.
 """
 
 from __future__ import annotations
@@ -40,10 +40,12 @@ def strategy(spark: SparkSession, folder: str, top_n: int = 10, target: str | No
     """Run every stage and write signals, holdings, trades, returns and the summary."""
     target = target or run_folder(spark, "run_strategy")
     r = Research(spark, folder, "run_strategy")
-    tuning, chosen = r.tuned
     samples = r.samples.join(r.standardized.withColumnRenamed("DT", "signal_date"), ["signal_date", "TRADE_CODE"])
     sig_dates = F.broadcast(r.schedule.select(F.col("signal_date").alias("DT")).distinct())
-    scores = md.walk_forward(samples, r.standardized.join(sig_dates, "DT"), r.schedule, ALL_FACTORS, chosen.lam)
+    every = write_parquet(md.walk_forward_grid(samples, r.standardized.join(sig_dates, "DT"), r.schedule, ALL_FACTORS),
+                          f"{target}/scores")
+    tuning = write_parquet(md.penalties_known_by_date(every, r.samples), f"{target}/tuning")
+    scores = every.join(F.broadcast(tuning), ["signal_date", "lambda"])
     scored = scores.join(r.bars.select(F.col("DT").alias("signal_date"), "TRADE_CODE", "IS_ST"),
                          ["signal_date", "TRADE_CODE"]) \
         .select(F.col("signal_date").alias("DT"), "TRADE_CODE", "IS_ST", "pred")
@@ -55,7 +57,6 @@ def strategy(spark: SparkSession, folder: str, top_n: int = 10, target: str | No
     write_parquet(pf.holdings(b.signals, b.calendar, b.first_exec, b.last_dt), f"{target}/holdings")
     write_parquet(pf.rebalance_trades(b.signals, b.calendar, b.first_exec, b.last_dt), f"{target}/trades")
     summary = write_parquet(pf.performance_summary(returns), f"{target}/summary")
-    write_parquet(tuning, f"{target}/tuning")
     return StrategyRun(target, signals, returns, summary, tuning)
 
 

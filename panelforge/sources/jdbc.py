@@ -33,12 +33,19 @@ def date_slices(start: dt.date, end: dt.date, slices: int) -> list[tuple[dt.date
 
 def delta_predicates(mark: dt.date | None, until: dt.date, codes: list[str], slices: int = 8,
                      date_column: str = "DT", code_column: str = "TRADE_CODE") -> list[str]:
-    """One ``WHERE`` clause per partition: a date slice after ``mark`` and the pool codes."""
-    start = (mark + dt.timedelta(days=1)) if mark else dt.date(1990, 1, 1)
+    """One ``WHERE`` clause per partition: a date slice after ``mark`` and the pool codes.
+
+    Without a mark the first slice has no lower end, so it takes all older rows.
+    """
+    start = (mark + dt.timedelta(days=1)) if mark else until - dt.timedelta(days=365 * slices)
     pool = ", ".join(_quote(c) for c in sorted(set(codes)))
     pool_clause = f" AND {code_column} IN ({pool})" if codes else " AND 1 = 0"
-    return [f"{date_column} >= '{lo.isoformat()}' AND {date_column} <= '{hi.isoformat()}'{pool_clause}"
-            for lo, hi in date_slices(start, until, slices)]
+    ranges = date_slices(start, until, slices)
+    floors = [f"{date_column} >= '{lo.isoformat()}' AND " for lo, _ in ranges]
+    if mark is None:
+        floors[0] = ""
+    return [f"{floor}{date_column} <= '{hi.isoformat()}'{pool_clause}"
+            for floor, (_, hi) in zip(floors, ranges, strict=True)]
 
 
 def read_delta(spark: SparkSession, url: str, table: str, mark: dt.date | None, until: dt.date,

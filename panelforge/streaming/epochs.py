@@ -30,7 +30,8 @@ def publish(df: DataFrame, log: str, epoch_id: int) -> bool:
     """Write ``df`` as epoch ``epoch_id`` unless that epoch is already in the log.
 
     Rows go to a private staging folder first (ignored by readers: its name starts with ``_``)
-    and appear in the log with one rename. Returns False when the epoch was already published.
+    and appear in the log with one rename. Returns False when the epoch was already published,
+    and raises if the rename fails, so that the stream doesn't commit a batch that isn't in the log.
     """
     spark = df.sparkSession
     if published(spark, log, epoch_id):
@@ -40,7 +41,9 @@ def publish(df: DataFrame, log: str, epoch_id: int) -> bool:
     fs, src, jvm = _fs(spark, staging)
     dst = jvm.org.apache.hadoop.fs.Path(epoch_folder(log, epoch_id))
     fs.mkdirs(dst.getParent())
-    return bool(fs.rename(src, dst))
+    if not fs.rename(src, dst):
+        raise OSError(f"could not publish {staging} as epoch {epoch_id} of {log}")
+    return True
 
 
 def read_log(spark: SparkSession, log: str, schema, before_epoch: int | None = None) -> DataFrame:
