@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame, functions as F
 from panelforge.llm.words import SPACED_LOWER, Words, pieces, split_words
 
 BUCKETS = 1 << 16
+#: Bytes of text whose paths advance together; each word's step costs the same for few texts or many.
+PATH_BYTES = 4 << 20
 #: Log-likelihood that a switch of language must gain.
 SWITCH_PRICE = 12.0
 
@@ -138,7 +140,7 @@ def identify(docs: DataFrame, model: Model) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows, texts in pieces(batch, "text"):
+            for rows, texts in pieces(batch, "text", PATH_BYTES):
                 words = split_words(texts, SPACED_LOWER)
                 scripts = _scripts(words)
                 labels = best_paths(word_scores(words, scripts, model), words.first) if model.languages else None

@@ -1,7 +1,7 @@
 """Words and n-grams of many texts at once, as NumPy arrays inside a Spark task.
 
-A task gets its texts in Arrow batches. The texts of a batch are cut into pieces of a few
-megabytes (a longer text is a piece of its own, never cut), and each piece is handled as one byte
+A task gets its texts in Arrow batches. The texts of a batch are cut into pieces of about
+a megabyte (a longer text is a piece of its own, never cut), and each piece is handled as one byte
 array: no Python code runs per word, and memory depends on the piece, not on the batch.
 """
 
@@ -13,7 +13,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-PIECE_BYTES = 4 << 20
+PIECE_BYTES = 1 << 20
 
 _WHITE = b"\t\n\x0b\x0c\r"
 #: Every kind of ASCII white space becomes a blank; all other bytes stay.
