@@ -194,6 +194,22 @@ def drawdown_periods(returns: DataFrame) -> DataFrame:
                            (F.col("_trough_nav") / F.col("_peak_nav") - 1).alias("depth"))
 
 
+def excess_returns(returns: DataFrame, market: DataFrame) -> DataFrame:
+    """``DT, ret, market_ret, excess, tracking_error, information_ratio`` for each session after the first.
+
+    The last two describe all sessions up to and including their own, so later bars change no
+    earlier row. ``market`` has ``DT, mean_ret``; sessions that it lacks have no excess return.
+    """
+    body = returns.withColumn("_first", F.min("DT").over(Window.partitionBy())).where("DT > _first") \
+        .join(market.select("DT", F.col("mean_ret").alias("market_ret")), "DT", "left") \
+        .withColumn("excess", F.col("ret") - F.col("market_ret"))
+    so_far = Window.orderBy("DT").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    error = F.stddev_samp("excess").over(so_far) * math.sqrt(TRADING_DAYS)
+    out = body.select("DT", "ret", "market_ret", "excess", error.alias("tracking_error"), F.avg("excess").over(so_far).alias("_mean"))
+    return out.select("DT", "ret", "market_ret", "excess", "tracking_error", F.when(
+        F.col("tracking_error") != 0, F.col("_mean") * TRADING_DAYS / F.col("tracking_error")).alias("information_ratio"))
+
+
 def rolling_performance(returns: DataFrame, window: int = 60) -> DataFrame:
     """Trailing compounded return and annualised volatility over ``window`` sessions."""
     first = F.min("DT").over(Window.partitionBy())

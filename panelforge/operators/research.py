@@ -97,6 +97,22 @@ def factor_ic(pairs: DataFrame) -> DataFrame:
         .select("signal_date", "factor", "n", "ic")
 
 
+def factor_turnover(values: DataFrame, schedule: DataFrame) -> DataFrame:
+    """``factor, pairs, mean_autocorr``: how alike each factor ranks stocks on neighbouring signal dates.
+
+    ``values`` is ``DT, TRADE_CODE, factor, value`` on signal dates. Each pair of dates compares the
+    codes with a value on both; values are rounded to 9 decimals, so that noise breaks no ties.
+    """
+    dates = schedule.select("signal_date").distinct()
+    following = dates.select("signal_date", F.lead("signal_date").over(Window.orderBy("signal_date")).alias("next_date"))
+    known = values.where(F.col("value").isNotNull() & ~F.isnan("value")).withColumn("value", F.round("value", 9))
+    earlier = known.join(F.broadcast(following), F.col("DT") == F.col("signal_date")) \
+        .select("factor", "TRADE_CODE", "signal_date", F.col("next_date").alias("DT"), F.col("value").alias("earlier"))
+    both = earlier.join(known, ["factor", "TRADE_CODE", "DT"])
+    return spearman(both, ["factor", "signal_date"], "earlier", "value", 3).groupBy("factor").agg(
+        F.count("*").alias("pairs"), F.avg("ic").alias("mean_autocorr"))
+
+
 def ic_summary(ic: DataFrame) -> DataFrame:
     """Per factor: dates, mean IC, its sample deviation, their ratio and the share above zero."""
     out = ic.groupBy("factor").agg(

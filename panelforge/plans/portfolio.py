@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from panelforge.operators import portfolio as pf
 from panelforge.operators.factors import traded_bars
+from panelforge.operators.market import market_mean_return
 from panelforge.operators.versions import latest_bars
 from panelforge.plans import sql
 from panelforge.plans.baskets import weekly_momentum_baskets
@@ -126,6 +127,12 @@ def portfolio_backtest(spark: SparkSession, folder: str, target: str | None = No
     return returns
 
 
+def benchmark_excess_returns(spark: SparkSession, folder: str) -> DataFrame:
+    """The strategy's daily return set against the equal-weighted market's."""
+    b = backtest_inputs(spark, folder)
+    return pf.excess_returns(_returns(b), market_mean_return(b.traded))
+
+
 # ---------------------------------------------------------------------------------------------
 # Reference SQL.
 
@@ -218,3 +225,11 @@ rl AS (SELECT DT, count(*) OVER w AS n, product(1 + ret) OVER w - 1 AS trailing_
               stddev_samp(ret) OVER w * sqrt(252) AS trailing_vol
        FROM body WINDOW w AS (ORDER BY DT ROWS BETWEEN 59 PRECEDING AND CURRENT ROW))""",
                                         body="SELECT DT, trailing_return, trailing_vol FROM rl WHERE n >= 60")
+BENCHMARK_EXCESS_RETURNS_SQL = sql.with_ctes(*_CTES, """rr AS (
+  SELECT DT, C / nullif(lag(C) OVER (PARTITION BY TRADE_CODE ORDER BY DT), 0) - 1 AS r FROM traded),
+mkt AS (SELECT DT, avg(r) AS market_ret FROM rr WHERE r IS NOT NULL GROUP BY DT),
+ex AS (SELECT r.DT, r.ret, m.market_ret, r.ret - m.market_ret AS excess FROM rets r LEFT JOIN mkt m USING (DT)
+       WHERE r.DT > (SELECT min(DT) FROM rets)),
+te AS (SELECT *, stddev_samp(excess) OVER w * sqrt(252) AS tracking_error, avg(excess) OVER w AS mean_excess
+       FROM ex WINDOW w AS (ORDER BY DT ROWS UNBOUNDED PRECEDING))""", body="""SELECT DT, ret, market_ret, excess, tracking_error,
+  CASE WHEN tracking_error <> 0 THEN mean_excess * 252 / tracking_error END AS information_ratio FROM te""")

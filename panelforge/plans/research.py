@@ -84,10 +84,15 @@ class Research:
             .select(F.col("DT").alias("signal_date"), "TRADE_CODE", model.predict().alias("pred"))
 
     @cached_property
-    def pairs(self) -> DataFrame:
+    def signal_values(self) -> DataFrame:
+        """Every factor of every bar on a signal date, one row each."""
         signal_dates = self.schedule.select(F.col("signal_date").alias("DT")).distinct()
         at_signal = self.wide.join(F.broadcast(signal_dates), "DT", "left_semi")
-        return rs.ic_pairs(to_long(at_signal, ALL_FACTORS), self.labels, self.schedule)
+        return to_long(at_signal, ALL_FACTORS)
+
+    @cached_property
+    def pairs(self) -> DataFrame:
+        return rs.ic_pairs(self.signal_values, self.labels, self.schedule)
 
 
 def standardize_factors(spark: SparkSession, folder: str) -> DataFrame:
@@ -108,6 +113,12 @@ def factor_coverage(spark: SparkSession, folder: str) -> DataFrame:
     return rs.coverage(factor_table(r.traded, ALL_FACTORS), ALL_FACTORS)
 
 
+def factor_turnover(spark: SparkSession, folder: str) -> DataFrame:
+    """How stable each factor's ranking of stocks is from week to week."""
+    r = Research(spark, folder)
+    return rs.factor_turnover(r.signal_values, r.schedule)
+
+
 def factor_correlation(spark: SparkSession, folder: str) -> DataFrame:
     """Mean daily cross-sectional correlation of every pair of factors."""
     return rs.factor_correlation(Research(spark, folder).wide, ALL_FACTORS)

@@ -9,7 +9,7 @@ import random
 import numpy as np
 import pandas as pd
 import pytest
-from rows import bar, marketinfo
+from rows import bar, d, marketinfo
 
 from panelforge.operators import factors as fx
 from panelforge.operators import market as mk
@@ -167,3 +167,14 @@ def test_winsorize_stays_within_approximate_percentiles(spark):
     assert s[math.floor(0.98 * n)] <= max(v for v in out.values() if v is not None) <= s[-1]
     middle = [i for i, v in enumerate(vals) if s[math.ceil(0.02 * n)] < v < s[math.floor(0.98 * n)]]
     assert all(out[f"c{i}"] == vals[i] for i in middle)
+
+
+def test_factor_turnover_compares_neighbouring_dates(spark):
+    """Ranks kept between the first two dates and reversed between the last two; one code comes late."""
+    dates = [d("2024-01-04"), d("2024-01-11"), d("2024-01-18")]
+    values = {"A": (1.0, 2.0, 9.0), "B": (2.0, 3.0, 5.0), "C": (3.0, 7.0, 1.0), "D": (None, float("nan"), 0.0)}
+    rows = spark.createDataFrame([(day, c, "f", v[i]) for c, v in values.items() for i, day in enumerate(dates)],
+                                 "DT date, TRADE_CODE string, factor string, value double")
+    schedule = spark.createDataFrame([(day,) for day in dates], "signal_date date")
+    row, = rs.factor_turnover(rows, schedule).collect()
+    assert (row.factor, row.pairs) == ("f", 2) and row.mean_autocorr == pytest.approx(0.0, abs=1e-12)
