@@ -113,3 +113,18 @@ def test_file_position_is_consecutive(spark, parts):
     got = sorted((r.pos, r.x) for r in hs.with_file_position(df).collect())
     assert [p for p, _ in got] == list(range(1, 51))
     assert [x for _, x in got] == list(range(50))
+
+
+def test_backfill_appends_to_the_stored_history(spark, tmp_path):
+    """A pool code without stored bars gets its whole history; stored rows stay as they are."""
+    source = spark.sql("""SELECT date'2024-01-02' DT, code TRADE_CODE, 'n' SEC_NAME, 1.0 OPEN, 1.0 HIGH, 1.0 LOW, 1.0 CLOSE, 1.0 PREV_CLOSE,
+        1L VOLUME, 1.0 AMOUNT, 0D PCT_CHG, 0D TURN, 1D ADJ_FACTOR, 'TRADING' TRADE_STATUS, false IS_ST,
+        timestamp_ntz'2024-01-02 18:00:00' UPDATE_TIME FROM VALUES ('A'), ('B'), ('C') AS t(code)""")
+    source.selectExpr("* except (OPEN, HIGH, LOW, CLOSE, PREV_CLOSE, AMOUNT)", *[f"cast({c} as decimal(12,2)) {c}" for c in (
+        "OPEN", "HIGH", "LOW", "CLOSE", "PREV_CLOSE")], "cast(AMOUNT as decimal(20,2)) AMOUNT").write.parquet(f"{tmp_path}/marketinfo.parquet")
+    spark.sql("""SELECT '2024-01-02' DT, 'A' TRADE_CODE, 'n' SEC_NAME, 1D OPEN, 1D HIGH, 1D LOW, 1D CLOSE, 1D PREV_CLOSE, 1D VOLUME, 1D AMOUNT,
+        0D PCT_CHG, 'TRADING' TRADE_STATUS, false IS_ST""").write.parquet(f"{tmp_path}/bar_history.parquet")
+    spark.sql("SELECT * FROM VALUES ('A', 'value'), ('B', 'growth') AS t(TRADE_CODE, STYLE)").write.parquet(f"{tmp_path}/stock_pool.parquet")
+    found = plans.pool_backfill(spark, str(tmp_path), f"{tmp_path}/out")
+    assert [r.TRADE_CODE for r in found.collect()] == ["B"]
+    assert sorted(r.TRADE_CODE for r in spark.read.parquet(f"{tmp_path}/out/snapshot").collect()) == ["A", "B"]
