@@ -51,6 +51,17 @@ def test_near_copies(spark, texts):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == {i: (len(sets[i]), group[i]) for i in texts}
 
 
+def test_short_texts_that_link_share_a_subtree():
+    """Also where one range of the order holds all shingles, so that a changed one hides the others."""
+    rng = np.random.default_rng(9)
+    for size in range(1, 40):
+        for _ in range(30):
+            grams = np.sort(rng.choice(1 << 40, size, False).astype(np.uint64)) if size < 17 else np.sort(rng.integers(0, 1 << 63, size).astype(np.uint64) * 2)
+            for lost in range(size):
+                other = np.delete(grams, np.arange(lost, min(size, lost + size // 5)))
+                assert np.isin(ngram_join._paths(grams, 80), ngram_join._paths(other, 80)).any()
+
+
 def test_large_subtrees_are_split(spark, texts, monkeypatch):
     docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
     whole = {r.doc_id: r.component_id for r in ngram_join.near_copies(docs).collect()}
