@@ -162,3 +162,30 @@ def factor_correlation(wide: DataFrame, names: Sequence[str], min_n: int = 3) ->
     daily = wide.select("DT", *names).groupBy("DT").applyInPandas(_pairwise_corr(names, min_n), CORR_SCHEMA)
     return daily.groupBy("factor_a", "factor_b").agg(F.count(F.lit(1)).alias("dates"),
                                                      F.avg("corr").alias("mean_corr"))
+
+
+PRUNED_SCHEMA = "factor string, pos int, ic_ir double, kept boolean, repeats string, corr double"
+
+
+def prune_factors(rows: DataFrame, names: Sequence[str], max_corr: float = 0.9) -> DataFrame:
+    """``factor, pos, ic_ir, kept, repeats, corr``: which factors to keep, the most predictive first.
+
+    ``rows`` is ``signal_date, TRADE_CODE, label`` and the factors. In order of absolute ``ic_ir``
+    (``pos``) a factor is kept unless its absolute mean correlation with a kept one exceeds
+    ``max_corr``; ``repeats`` names that one. A factor without ``ic_ir`` is not kept. Values are
+    rounded to 9 decimals, so that noise breaks no ties. Spark computes both statistics; the choice
+    itself looks at one number per factor and per pair of factors.
+    """
+    rounded = rows.select("signal_date", "TRADE_CODE", "label", *[F.when(~F.isnan(n), F.round(n, 9)).alias(n) for n in names])
+    pairs = rounded.unpivot(["signal_date", "TRADE_CODE", "label"], list(names), "factor", "value").where("value is not null")
+    strength = {r.factor: r.ic_ir for r in ic_summary(factor_ic(pairs)).collect() if r.ic_ir is not None}
+    alike = {frozenset((r.factor_a, r.factor_b)): r.mean_corr
+             for r in factor_correlation(rounded.withColumnRenamed("signal_date", "DT"), names).collect()}
+    kept, out = [], [(n, None, None, False, None, None) for n in names if n not in strength]
+    for pos, name in enumerate(sorted(strength, key=lambda n: (-abs(strength[n]), n)), 1):
+        clashes = [(-abs(c), other, c) for other in kept if abs(c := alike.get(frozenset((name, other)), 0.0)) > max_corr]
+        _, repeats, corr = min(clashes, default=(None, None, None))
+        if not clashes:
+            kept.append(name)
+        out.append((name, pos, strength[name], not clashes, repeats, corr))
+    return rows.sparkSession.createDataFrame(out, PRUNED_SCHEMA)

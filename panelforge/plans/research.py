@@ -124,6 +124,14 @@ def factor_correlation(spark: SparkSession, folder: str) -> DataFrame:
     return rs.factor_correlation(Research(spark, folder).wide, ALL_FACTORS)
 
 
+def prune_factors(spark: SparkSession, folder: str, max_corr: float = 0.9) -> DataFrame:
+    """The most predictive factors without near repeats, judged on training dates only."""
+    r = Research(spark, folder)
+    train = r.split.where(F.col("split") == "train").select("signal_date", "TRADE_CODE", "label")
+    rows = write_parquet(train.join(r.wide.withColumnRenamed("DT", "signal_date"), ["signal_date", "TRADE_CODE"]), f"{r.run}/train")
+    return rs.prune_factors(rows, ALL_FACTORS, max_corr)
+
+
 def forward_labels(spark: SparkSession, folder: str) -> DataFrame:
     """Each stock's return from a rebalance to the next one."""
     r = Research(spark, folder)

@@ -178,3 +178,21 @@ def test_factor_turnover_compares_neighbouring_dates(spark):
     schedule = spark.createDataFrame([(day,) for day in dates], "signal_date date")
     row, = rs.factor_turnover(rows, schedule).collect()
     assert (row.factor, row.pairs) == ("f", 2) and row.mean_autocorr == pytest.approx(0.0, abs=1e-12)
+
+
+def test_near_repeats_of_a_stronger_factor_are_pruned(spark):
+    rng = random.Random(6)
+    rows = []
+    for day in range(1, 9):
+        for code in range(30):
+            label = rng.gauss(0, 1)
+            strong, weak = label + rng.gauss(0, 0.5), label + rng.gauss(0, 3)
+            rows.append((dt.date(2024, 1, day), f"{code:06d}.SZ", label, strong, -2 * strong + rng.gauss(0, 0.3), weak, 1.0,
+                         float("nan") if code % 2 else strong))
+    found = {r.factor: r for r in rs.prune_factors(
+        spark.createDataFrame(rows, "signal_date date, TRADE_CODE string, label double, a double, b double, c double, d double, e double"),
+        list("abcde")).collect()}
+    first = min("abe", key=lambda n: found[n].pos)
+    assert [n for n in "abcde" if found[n].kept] == sorted([first, "c"])
+    assert all(found[n].repeats == first and abs(found[n].corr) > 0.9 for n in "abe" if n != first)
+    assert found["b"].ic_ir < 0 < found["a"].ic_ir and found["d"].pos is None and found["d"].ic_ir is None
