@@ -180,7 +180,7 @@ def _joined(percent: int):
 
 def _links(docs: DataFrame, placed: DataFrame, percent: int) -> DataFrame:
     """Links ``high, low`` among documents that ``placed(doc_id, path, block)`` puts into one block."""
-    tasks = docs.join(placed.hint("shuffle_hash"), "doc_id") \
+    tasks = docs.join(placed, "doc_id") \
         .repartition("path", "block").sortWithinPartitions("path", "block")
     return tasks.mapInArrow(_joined(percent), "high long, low long").where("high > low").distinct()
 
@@ -233,13 +233,15 @@ def near_copies(docs: DataFrame, percent: int = 80) -> DataFrame:
     parts = F.ceil(F.greatest(F.col("members") / BLOCK, F.col("size") / BLOCK_SHINGLES)).cast("int")
     members = write_parquet(starts.drop("size").join(subtrees.select("path", parts.alias("parts")), "path"), run_folder(spark, "subtrees"))
     links = _links(docs, members.select(
-        "doc_id", "path", F.pmod(F.xxhash64("doc_id", "path"), F.col("parts")).cast("string").alias("block")), percent)
+        "doc_id", "path", F.pmod(F.xxhash64("doc_id", "path"), F.col("parts")).cast("string").alias("block")).hint("shuffle_hash"), percent)
 
     found = components(links)
     split = members.where("parts > 1")
     if not split.isEmpty():
         known = found.where("node > component").select(F.col("node").alias("high"), F.col("component").alias("low"))
-        found = components(known.unionByName(_links(docs, _across_blocks(split, found), percent)))
+        # Written, so that Spark knows the size and moves all texts again only if these rows are many.
+        left = write_parquet(_across_blocks(split, found), run_folder(spark, "across_blocks"))
+        found = components(known.unionByName(_links(docs, left, percent)))
     members = first.join(found, F.col("first_id") == F.col("node"), "left") \
         .select(*same, F.coalesce("component", "first_id").alias("component_id"))
     return sets.select("doc_id", *same).join(members, same, "left").select(
