@@ -85,9 +85,11 @@ def traded_bars(bars: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Bars that traded: positive volume, an adjustment factor and positive prices.
 
     Adds adjusted doubles ``O, H, L, C``, ``V``, ``A`` and the bar number ``n``; ``keep`` names
-    source columns carried along (for example ``IS_ST``).
+    source columns carried along (for example ``IS_ST``). NaN counts as missing, as it would
+    otherwise stay in every later running sum of its stock.
     """
-    adj = F.col("ADJ_FACTOR")
+    missing = F.lit(None).cast("double")
+    adj = F.nanvl("ADJ_FACTOR", missing)
     traded = bars.where(
         (F.col("VOLUME") > 0) & adj.isNotNull()
         & (F.col("OPEN") > 0) & (F.col("HIGH") > 0) & (F.col("LOW") > 0) & (F.col("CLOSE") > 0)
@@ -99,7 +101,7 @@ def traded_bars(bars: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         (F.col("LOW").cast("double") * adj).alias("L"),
         (F.col("CLOSE").cast("double") * adj).alias("C"),
         F.col("VOLUME").cast("double").alias("V"),
-        (F.col("AMOUNT").cast("double") * adj).alias("A"),
+        (F.nanvl(F.col("AMOUNT").cast("double"), missing) * adj).alias("A"),
         F.row_number().over(symbol_order()).alias("n"),
     )
 

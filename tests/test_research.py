@@ -196,3 +196,18 @@ def test_near_repeats_of_a_stronger_factor_are_pruned(spark):
     assert [n for n in "abcde" if found[n].kept] == sorted([first, "c"])
     assert all(found[n].repeats == first and abs(found[n].corr) > 0.9 for n in "abe" if n != first)
     assert found["b"].ic_ir < 0 < found["a"].ic_ir and found["d"].pos is None and found["d"].ic_ir is None
+
+
+def test_nan_inputs_count_as_missing(spark):
+    """The rows, with one NaN amount and one NaN adjustment factor, are made up."""
+    days = [(dt.date(2024, 1, 1) + dt.timedelta(days=i)).isoformat() for i in range(30)]
+    bars = marketinfo(spark, [bar(day, "000001.SZ", 10 + i % 7, volume=1000 + 10 * i) for i, day in enumerate(days)])
+
+    def values(wrong):
+        known = bars.selectExpr("* except (AMOUNT, ADJ_FACTOR)", f"if(DT = '{days[5]}', {wrong}, cast(AMOUNT as double)) AMOUNT",
+                                f"if(DT = '{days[8]}', {wrong}, ADJ_FACTOR) ADJ_FACTOR")
+        return fx.factor_table(fx.traded_bars(known), ["alpha_001", "alpha_051"]).orderBy("DT").collect()
+
+    found = values("double('NaN')")
+    assert len(found) == 29 and found == values("cast(null as double)")
+    assert found[-1].alpha_051 is not None and not math.isnan(found[-1].alpha_051)
