@@ -16,7 +16,8 @@ exact copies, however many, are one set. Then:
 
 A large subtree is cut into blocks, each a task of its own. As every subtree is cut differently, the
 links within blocks join nearly all near-copies. Only sets outside the largest group of their
-subtree must then still meet the other blocks, so work grows with a group's size, not its square.
+subtree must then still meet the other blocks, so a group of near-copies costs work by its size, not
+its square. Many texts that share a subtree but aren't alike must all still meet.
 """
 
 from __future__ import annotations
