@@ -51,4 +51,7 @@ LABELLED_PAGES = [
     f'<div class="content main" data-keep="1"><h1>Rain again</h1><p>{_LONG}</p><p>{_MORE}</p><div><p>{_LONG}</p></div><p>{_MORE}</p>'
     f'<div class="ad advertisement sponsored" data-keep="0"><p>{_OFFER}</p></div><p>{_LONG}</p><dl><dt>Bank</dt><dd>{_MORE}</dd></dl></div>'
     f'<div class="footer copyright"><p>{_OFFER}</p></div></body></html>',
+    f'<html><body data-keep="0"><header>{_MENU}</header><article data-keep="1"><h1>The new bridge</h1><p>{_LONG}</p><p>{_MORE}</p><p>{_LONG}</p><p>Not all agreed.</p></article>'
+    f'<section class="comments"><article class="comment"><p>{_REPLY}</p></article></section><footer><p>{_OFFER}</p></footer></body></html>',
+    f'<html><body data-keep="1"><article><h1>Spring</h1><p>{_LONG}</p><p>{_MORE}</p></article><article><h1>Autumn</h1><p>{_MORE}</p><p><a href="/c">All that the council said that year</a></p></article></body></html>',
 ]

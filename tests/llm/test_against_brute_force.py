@@ -180,6 +180,15 @@ def test_main_text_of_a_page(spark):
     assert row.text == f"Rain & mud {long.strip()} It ended. Then sun." and row.n_chars == len(row.text)
 
 
+def test_comments_that_look_like_articles_are_left_out():
+    long = "The committee met on Tuesday to discuss the harbour, which had been delayed for years. Few believed that it would open in May. "
+    model = html_text.Model(html_text.LABELLED_PAGES)
+    page = (f"<body><article><h1>Harbour</h1><p>{long}<p>{long}</article><section class='comments'><article class='comment'><p>{long} REPLY</p></article>"
+            f"</section></body>")
+    assert html_text.main_text(page, model) == f"Harbour {long}{long}".strip()
+    assert html_text.main_text(f"<body><p>{long}</p><p>{long}</p></body>", model) == f"{long}{long}".strip()
+
+
 def test_lists_as_of_the_fetch(spark):
     rng, start = random.Random(8), datetime(2024, 1, 1)
     hosts = ["a.org", "x.a.org", "b.net", "y.x.a.org"]
