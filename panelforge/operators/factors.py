@@ -81,6 +81,12 @@ def _frame(w: int):
     return symbol_order().rowsBetween(-(w - 1), 0)
 
 
+def has_traded() -> Column:
+    """Whether a bar has a positive volume, an adjustment factor and positive prices."""
+    return (F.col("VOLUME") > 0) & F.nanvl("ADJ_FACTOR", F.lit(None).cast("double")).isNotNull() \
+        & (F.col("OPEN") > 0) & (F.col("HIGH") > 0) & (F.col("LOW") > 0) & (F.col("CLOSE") > 0)
+
+
 def traded_bars(bars: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Bars that traded: positive volume, an adjustment factor and positive prices.
 
@@ -90,11 +96,7 @@ def traded_bars(bars: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """
     missing = F.lit(None).cast("double")
     adj = F.nanvl("ADJ_FACTOR", missing)
-    traded = bars.where(
-        (F.col("VOLUME") > 0) & adj.isNotNull()
-        & (F.col("OPEN") > 0) & (F.col("HIGH") > 0) & (F.col("LOW") > 0) & (F.col("CLOSE") > 0)
-    )
-    return traded.select(
+    return bars.where(has_traded()).select(
         "DT", "TRADE_CODE", *keep,
         (F.col("OPEN").cast("double") * adj).alias("O"),
         (F.col("HIGH").cast("double") * adj).alias("H"),

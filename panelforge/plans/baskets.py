@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelforge.operators import calendar as cal_ops
+from panelforge.operators import point_in_time as pit
 from panelforge.operators import selection as sel
 from panelforge.operators.factors import factor_table, traded_bars
 from panelforge.operators.versions import latest_bars
@@ -70,6 +71,20 @@ def weekly_momentum_baskets(spark: SparkSession, folder: str, top_n: int = 10,
     return momentum_selection(spark, folder, top_n, reserve).signals
 
 
+def point_in_time_baskets(spark: SparkSession, folder: str, top_n: int = 10) -> DataFrame:
+    """Each week's basket from the bars known at the time, beside the one that today's bars give.
+
+    Picks that are only on one side rest on bars that were corrected or added later.
+    """
+    marketinfo = tables.marketinfo(spark, folder)
+    calendar = tables.trade_calendar(spark, folder)
+    bars = pit.bars_on_time(marketinfo)
+    scored = pit.momentum_as_known(marketinfo, cal_ops.weekly_schedule(calendar)) \
+        .join(bars.select("DT", "TRADE_CODE", "IS_ST"), ["DT", "TRADE_CODE"])
+    then = select_baskets(bars, calendar, scored, top_n).signals
+    return pit.compare_baskets(then, weekly_momentum_baskets(spark, folder, top_n))
+
+
 def signal_day_filter(spark: SparkSession, folder: str) -> DataFrame:
     """Momentum scores on each signal date, minus stocks at limit-up that day."""
     return momentum_selection(spark, folder, factor=STAND_IN_FACTOR).scores
@@ -134,6 +149,13 @@ def weekly_schedule(spark: SparkSession, folder: str) -> DataFrame:
 
 # Reference SQL of the jobs above, over the raw tables registered as views.
 WEEKLY_MOMENTUM_BASKETS_SQL = sql.with_ctes(*sql.SIGNALS_CTES, body="SELECT * FROM signals")
+POINT_IN_TIME_BASKETS_SQL = f"""WITH then_signals AS (
+  {sql.with_ctes(*sql.KNOWN_THEN_CTES, body="SELECT * FROM signals")}),
+now_signals AS (
+  {WEEKLY_MOMENTUM_BASKETS_SQL})
+SELECT signal_date, exec_date, TRADE_CODE, t.pred AS pred_then, t.weight AS weight_then,
+  n.pred AS pred_now, n.weight AS weight_now
+FROM then_signals t FULL JOIN now_signals n USING (signal_date, exec_date, TRADE_CODE)"""
 SIGNAL_DAY_FILTER_SQL = sql.with_ctes(*sql.STAND_IN_CTES, body="SELECT * FROM scores")
 TOP_N_CANDIDATES_SQL = sql.with_ctes(*sql.STAND_IN_CTES, body="SELECT * FROM cands")
 EXECUTION_DAY_FILTER_SQL = sql.with_ctes(*sql.STAND_IN_CTES, body="SELECT * FROM surv")

@@ -102,3 +102,25 @@ def with_ctes(*ctes: str, body: str) -> str:
 
 SIGNALS_CTES = (BARS, TRADED, FLAGS, SCHEDULE, MOMENTUM, SELECTION)
 STAND_IN_CTES = (BARS, TRADED, FLAGS, SCHEDULE, SLOW_MOMENTUM, SELECTION)
+
+# Each bar in the version it had at the end of its own day.
+BARS_ON_TIME = BARS.replace("FROM marketinfo)", "FROM marketinfo WHERE CAST(UPDATE_TIME AS DATE) <= DT)")
+
+# 20-bar momentum on each signal date, from the versions of all earlier bars known on that date.
+MOMENTUM_AS_KNOWN = f"""known AS (
+  SELECT s.signal_date, m.* FROM (SELECT DISTINCT signal_date FROM sched) s
+  JOIN marketinfo m ON m.DT <= s.signal_date AND CAST(m.UPDATE_TIME AS DATE) <= s.signal_date
+  QUALIFY row_number() OVER (PARTITION BY signal_date, DT, TRADE_CODE ORDER BY UPDATE_TIME DESC, {VERSION_TIEBREAK}) = 1
+),
+known_traded AS (
+  SELECT signal_date, DT, TRADE_CODE, IS_ST, CAST(CLOSE AS DOUBLE) * ADJ_FACTOR AS C
+  FROM known
+  WHERE VOLUME > 0 AND ADJ_FACTOR IS NOT NULL AND OPEN > 0 AND HIGH > 0 AND LOW > 0 AND CLOSE > 0
+),
+numbered AS (
+  SELECT *, row_number() OVER past AS n, lag(C, 20) OVER past AS base FROM known_traded
+  WINDOW past AS (PARTITION BY signal_date, TRADE_CODE ORDER BY DT)
+),
+mom AS (SELECT DT, TRADE_CODE, IS_ST, C / base - 1 AS pred FROM numbered WHERE DT = signal_date AND n >= 41)"""
+
+KNOWN_THEN_CTES = (BARS_ON_TIME, FLAGS, SCHEDULE, MOMENTUM_AS_KNOWN, SELECTION)
