@@ -8,6 +8,7 @@ broadcast. Rank statistics partition by (date, factor): one cross-section per ta
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import combinations_with_replacement
 
 import numpy as np
 import pandas as pd
@@ -135,15 +136,32 @@ def quantile_returns(pairs: DataFrame, buckets: int = 5, min_n: int = 5) -> Data
         F.count(F.lit(1)).alias("stocks"), F.avg("label").alias("mean_label"))
 
 
+def _unit_columns(x: np.ndarray) -> np.ndarray:
+    """Columns with mean 0 and length 1; a constant one becomes NaN."""
+    x = np.where(np.ptp(x, axis=0) > 0, x - x.mean(0), np.nan)
+    return x / np.sqrt((x * x).sum(0))
+
+
 def _pairwise_corr(names: Sequence[str], min_n: int):
+    names = np.asarray(names)
+    ia, ib = np.triu_indices(len(names), k=1)
+
     def per_date(pdf: pd.DataFrame) -> pd.DataFrame:
-        m = pdf[list(names)].astype("float64").corr(method="pearson", min_periods=min_n)
-        vals = m.to_numpy()
-        ia, ib = np.triu_indices(len(names), k=1)
-        c = vals[ia, ib]
-        keep = ~np.isnan(c)
-        return pd.DataFrame({"factor_a": np.asarray(names)[ia][keep], "factor_b": np.asarray(names)[ib][keep],
-                             "corr": c[keep]})
+        values = pdf[names].to_numpy("float64")
+        # Factors that the same stocks have form a block, and any two blocks have their stocks in common.
+        present, block = np.unique(~np.isnan(values), axis=1, return_inverse=True)
+        blocks = [np.flatnonzero(block.ravel() == k) for k in range(present.shape[1])]
+        corr = np.full((len(names), len(names)), np.nan)
+        for a, b in combinations_with_replacement(range(len(blocks)), 2):
+            stocks = present[:, a] & present[:, b]
+            if stocks.sum() >= min_n:
+                left, right = (_unit_columns(values[np.ix_(stocks, blocks[k])]) for k in (a, b))
+                part = left.T @ right
+                corr[np.ix_(blocks[a], blocks[b])], corr[np.ix_(blocks[b], blocks[a])] = part, part.T
+        found = corr[ia, ib]
+        keep = ~np.isnan(found)
+        return pd.DataFrame({"factor_a": names[ia[keep]], "factor_b": names[ib[keep]], "corr": found[keep]})
+
     return per_date
 
 
@@ -154,9 +172,9 @@ CORR_SCHEMA = T.StructType([T.StructField("factor_a", T.StringType()), T.StructF
 def factor_correlation(wide: DataFrame, names: Sequence[str], min_n: int = 3) -> DataFrame:
     """Mean over dates of the pairwise-complete Pearson correlation of every factor pair.
 
-    The pairwise-complete correlation matrix of one date's cross-section is computed inside the
-    task that holds that date (pandas on an Arrow batch); Spark partitions the dates and
-    averages the per-date matrices with a partial aggregate.
+    Each pair counts the stocks that have both factors, ``min_n`` at least. Spark partitions the
+    dates; one date's cross-section is turned into its correlations by a few matrix products,
+    and a partial aggregate averages these over the dates.
     """
     names = sorted(names)
     daily = wide.select("DT", *names).groupBy("DT").applyInPandas(_pairwise_corr(names, min_n), CORR_SCHEMA)
