@@ -117,7 +117,9 @@ def walk_tree(sets: list[np.ndarray], percent: int) -> np.ndarray:
                 overlap = overlap + holds[coded[k][depth:branch]].sum(0, dtype=np.int64)
                 depth = branch
                 path.append((depth, overlap))
-                if not _can_reach(overlap, longest - depth, longest, sizes[walkers], percent).any():
+                # The size below the branch that suits each walker best: all that is left of both is shared.
+                best = np.minimum(longest, sizes[walkers] - overlap + depth)
+                if not _can_reach(overlap, best - depth, best, sizes[walkers], percent).any():
                     closed = depth
                     continue
             alive = np.flatnonzero(_can_reach(overlap, sizes[i] - depth, sizes[i], sizes[walkers], percent))
@@ -144,7 +146,7 @@ def _common(a: np.ndarray, b: np.ndarray) -> int:
     return int(differ.argmax()) if differ.any() else n
 
 
-def _can_reach(overlap: np.ndarray, left: int, size: int, sizes: np.ndarray, percent: int) -> np.ndarray:
+def _can_reach(overlap: np.ndarray, left: int | np.ndarray, size: int | np.ndarray, sizes: np.ndarray, percent: int) -> np.ndarray:
     """Whether ``left`` more shared shingles at most can still lift an overlap to the threshold."""
     most = np.minimum(overlap + left, sizes)
     return (100 + percent) * most >= percent * (size + sizes)

@@ -51,6 +51,25 @@ def test_near_copies(spark, texts):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == {i: (len(sets[i]), group[i]) for i in texts}
 
 
+@pytest.mark.parametrize("table_bytes", [1, 1500, 32 << 20])
+def test_sets_of_very_different_sizes_link_in_one_tree(monkeypatch, table_bytes):
+    monkeypatch.setattr(ngram_join, "_TABLE_BYTES", table_bytes)
+    a, b, unlike = np.arange(1, 11), np.arange(1, 12), np.append(1, np.arange(100, 119))
+    assert ngram_join.walk_tree([x.astype(np.uint64) for x in (a, b, unlike)], 80).tolist() == [0, 0, 2]
+    rng = np.random.default_rng(12)
+    for _ in range(40):
+        sets = []
+        for size in rng.choice([3, 10, 40, 300], 8):
+            base = np.append(np.arange(rng.integers(1, 4)), rng.choice(np.arange(10, 2000), size, False))
+            sets += [np.sort(rng.permutation(base)[: len(base) - rng.integers(0, 1 + len(base) // 6)]).astype(np.uint64) for _ in range(3)]
+        group = np.arange(len(sets))
+        for i, x in enumerate(sets):
+            for j, y in enumerate(sets[:i]):
+                if 100 * len(np.intersect1d(x, y)) >= 80 * len(np.union1d(x, y)):
+                    group[np.isin(group, (group[i], group[j]))] = min(group[i], group[j])
+        assert ngram_join.walk_tree(sets, 80).tolist() == group.tolist()
+
+
 def test_short_texts_that_link_share_a_subtree():
     """Also where one range of the order holds all shingles, so that a changed one hides the others."""
     rng = np.random.default_rng(9)
