@@ -27,8 +27,10 @@ _WORD = re.compile(r"[a-z]+")
 #: HTML's white space characters.
 _BLANKS = re.compile(r"[ \t\n\f\r]+")
 
-#: Elements whose content is never text of the page.
-_SILENT = {"script", "style", "noscript", "template", "title", "textarea", "select", "button", "svg", "iframe", "object", "canvas"}
+#: Elements without tags inside, which run to their end tag or else to the end of the page; never text of the page.
+_RAW = {"script", "style", "title", "textarea", "iframe"}
+#: Other elements whose content is never text of the page. Without an end tag they end at the next of ``_BLOCKS``.
+_SILENT = {"noscript", "template", "select", "button", "svg", "object", "canvas"}
 _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 #: Elements that stay within a line of text and are no nodes of their own.
 _INLINE = {"a", "abbr", "b", "bdi", "bdo", "cite", "code", "data", "del", "dfn", "em", "font", "i", "ins", "kbd", "label", "mark", "q",
@@ -38,6 +40,9 @@ _ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td
 
 #: Elements that divide a page; one of these differs from its parent more often than, say, a paragraph does.
 _PARTS = {"article", "aside", "div", "footer", "form", "header", "main", "nav", "section"}
+#: Elements that end a silent one without an end tag.
+_BLOCKS = _PARTS | {"address", "blockquote", "body", "dd", "details", "dl", "dt", "figure", "h1", "h2", "h3", "h4", "h5", "h6", "hr", "li",
+                    "ol", "p", "pre", "table", "tbody", "td", "th", "tr", "ul"}
 #: Paragraphs side by side look alike, so each one's looks count for less than a part's.
 _TEXT_WEIGHT = 0.4
 #: Added to each count, so that what the labelled pages lack stays possible.
@@ -53,10 +58,41 @@ class Node:
         self.keep = m[1] if keep is not None and (m := _KEEP.search(attributes)) else keep
 
 
+def _after_raw(page: str, tag: str, at: int) -> int:
+    end = re.compile(rf"</{re.escape(tag)}\b[^>]*>", re.I).search(page, at)
+    return end.end() if end else len(page)
+
+
+def _silent_ends(page: str) -> dict[int, int]:
+    """From the end of each silent element's start tag to that of its end tag, if it has one within its parent."""
+    ends, opened, counts, at = {}, [], Counter(), 0
+    while match := _TAG.search(page, at):
+        at = match.end()
+        closing, name, attributes = match.groups()
+        tag = name.lower() if name else ""
+        if not tag or tag in _INLINE or tag in _VOID:
+            continue
+        if closing:
+            if counts[tag]:
+                last = None
+                while last != tag:
+                    last, begin = opened.pop()
+                    counts[last] -= 1
+                if tag in _SILENT:
+                    ends[begin] = at
+        elif tag in _RAW:
+            at = at if attributes.endswith("/") else _after_raw(page, tag, at)
+        elif tag not in _SILENT or not attributes.endswith("/"):
+            opened.append((tag, at))
+            counts[tag] += 1
+    return ends
+
+
 def parse(page: str, labelled: bool = False) -> tuple[list[Node], list[tuple[int, str]]]:
     """The block elements of a page, parents first, and its runs of text with their elements."""
     nodes, blocks = [Node("html", -1, "", "0" if labelled else None)], []
     stack, run, in_link, at = [0], [], 0, 0
+    ends, silent = None, False
 
     def close() -> None:
         if run:
@@ -65,7 +101,7 @@ def parse(page: str, labelled: bool = False) -> tuple[list[Node], list[tuple[int
             run.clear()
 
     def add(part: str) -> None:
-        if part:
+        if part and not silent:
             part = html.unescape(part) if "&" in part else part
             run.append(part)
             size = len(part) if not part.isspace() else 0
@@ -84,11 +120,20 @@ def parse(page: str, labelled: bool = False) -> tuple[list[Node], list[tuple[int
             run.append(" ")
         elif tag == "a":
             in_link = 0 if closing else 1
-        elif tag in _SILENT:
+        elif tag in _RAW:
             if not closing and not attributes.endswith("/"):
-                end = re.compile(rf"</{re.escape(tag)}\b[^>]*>", re.I).search(page, at)
-                at = end.end() if end else len(page)
+                at = _after_raw(page, tag, at)
+        elif tag in _SILENT:
+            if closing:
+                silent = False
+            elif not attributes.endswith("/"):
+                ends = _silent_ends(page) if ends is None else ends
+                silent = silent or at not in ends
+                at = ends.get(at, at)
+        elif silent and tag not in _BLOCKS and not (closing and any(nodes[k].tag == tag for k in stack)):
+            continue
         elif tag not in _INLINE:
+            silent = False
             close()
             in_link = 0
             if closing:

@@ -199,6 +199,18 @@ def test_main_text_of_a_page(spark):
     assert row.text == f"Rain & mud {long.strip()} It ended. Then sun." and row.n_chars == len(row.text)
 
 
+@pytest.mark.parametrize("opened", ["<button>Share", "<select><option>One<option>Two", "<svg><g><path d='M0 0'>", "<object><param name='a'>Old", "<canvas>Old"])
+def test_text_after_an_element_without_end_tag_is_kept(opened):
+    """The broken page is made up for the test."""
+    long = "The committee met on Tuesday to discuss the harbour, which had been delayed for years. Few believed that it would open in May."
+    model = html_text.Model(html_text.LABELLED_PAGES)
+    for page in (f"<body><article><h1>Harbour</h1>{opened}<p>{long}</p><p>{long}</p></article></body>",
+                 f"<body><div>{opened}</div><article><h1>Harbour</h1><p>{long}</p><p>{long}</p></article><footer><button>Top</button></footer></body>"):
+        assert html_text.main_text(page, model) == f"Harbour {long} {long}"
+    closed = "<noscript><p>Turn scripts on.</p></noscript><svg><svg></svg><text>No</text></svg>"
+    assert html_text.main_text(f"<article><h1>Harbour</h1>{closed}<p>{long}</p><p>{long}</p></article>", model) == f"Harbour {long} {long}"
+
+
 def test_comments_that_look_like_articles_are_left_out():
     long = "The committee met on Tuesday to discuss the harbour, which had been delayed for years. Few believed that it would open in May. "
     model = html_text.Model(html_text.LABELLED_PAGES)
