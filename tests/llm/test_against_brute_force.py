@@ -102,6 +102,18 @@ def test_verbatim_passages_are_found(spark, texts):
         assert r.other_id < r.doc_id and r.end_word - r.first_word >= 50 and len(a & b) >= 0.8 * len(a)
 
 
+def test_passages_with_a_changed_word_are_found(spark):
+    """Made-up passages of 50 words, each in two texts that have nothing else in common; one middle word differs."""
+    rng, docs = random.Random(21), []
+    fresh = lambda k: [f"w{rng.randrange(10**9)}" for _ in range(k)]
+    for i in range(400):
+        passage = fresh(50)
+        docs += [(2 * i, " ".join(fresh(60) + passage + fresh(60))), (2 * i + 1, " ".join(fresh(30) + passage[:25] + fresh(1) + passage[26:] + fresh(90)))]
+    found = passages.repeated_passages(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    assert all((r.doc_id, r.first_word, r.end_word, r.other_first_word) == (r.other_id + 1, 30, 80, 60) for r in found)
+    assert len({r.doc_id for r in found}) >= 0.98 * 400
+
+
 def test_compact_windows_are_the_wide_nodes_of_the_cartesian_tree():
     hashes = np.random.default_rng(3).integers(0, 40, 200).astype(np.uint64)
     expected = []
