@@ -1,7 +1,8 @@
 """Licence wording in documents: fingerprints pick candidates, alignment confirms them.
 
 The templates' 3-word sequences are winnowed: of every few in a row the one with the least hash is
-kept, which is enough to meet any longer common passage. They make an inverted index from hash to
+kept, which is enough to meet any longer common passage. Short templates keep all, as a changed word spoils
+much of them. They make an inverted index from hash to
 template and place. A document's own sequences are looked up in it; hits on nearly the same
 diagonal are one candidate. A banded alignment then tells which words of the template the document
 has, in order, with few insertions or changes between them.
@@ -19,10 +20,12 @@ from panelforge.llm.license_templates import LICENSE_TEMPLATES
 from panelforge.llm.words import PLAIN_LOWER, hash_ngrams, hash_words, pieces, split_words
 
 GRAM_WORDS, WINNOW, BAND = 3, 4, 8
+#: Templates of fewer words keep all their sequences.
+SHORT = 20
 
 
 def winnow(grams: np.ndarray, window: int) -> list[int]:
-    """The places with the least hash of each ``window`` in a row (all, if fewer), without repeats."""
+    """The places with the least hash of each ``window`` in a row (of all, if fewer), without repeats."""
     last = max(1, len(grams) - window + 1) if len(grams) else 0
     return sorted({i + int(grams[i : i + window].argmin()) for i in range(last)})
 
@@ -66,7 +69,7 @@ def find_licenses(docs: DataFrame, templates: list[tuple[str, str]] = LICENSE_TE
     index: dict[int, list[tuple[int, int]]] = {}
     for number, words in enumerate(coded):
         grams = hash_ngrams(words, GRAM_WORDS)
-        for place in winnow(grams, WINNOW):
+        for place in winnow(grams, WINNOW if len(words) >= SHORT else 1):
             index.setdefault(int(grams[place]), []).append((number, place))
     known = np.array(sorted(index), np.uint64)
 

@@ -203,6 +203,14 @@ def test_license_with_small_changes(spark):
     assert (row.doc_id, row.license, row.first_word) == (1, "MIT", 3) and 0.95 < row.coverage < 1
 
 
+def test_short_notices_with_another_first_or_last_word(spark):
+    """The notices are made up for the test."""
+    notices = [(f"L{i}", " ".join(f"w{i}x{k}" for k in range(5))) for i in range(30)]
+    texts = [x for _, notice in notices for x in (f"Other {notice.split(' ', 1)[1]}", f"{notice.rsplit(' ', 1)[0]} other")]
+    found = licenses.find_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), notices).collect()
+    assert sorted((r.doc_id, r.license, r.coverage) for r in found) == [(i, f"L{i // 2}", 0.8) for i in range(60)]
+
+
 def test_main_text_of_a_page(spark):
     long = "Rain fell for days, and the river rose; nobody slept in the houses near the bank that week. " * 2
     page = (f"<html><head><title>T</title><script>var a = '<p>no</p>';</script></head><body><nav><a href='/'>Home</a></nav><article><h1>Rain &amp; mud</h1>"
