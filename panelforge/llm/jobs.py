@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from panelforge.llm import decontamination, html_text, language, licenses, mixing, ngram_join, passages, quality, sharding
+from panelforge.llm import (clusters, decontamination, exact_copies, hard_negatives, html_text, language, licenses, mixing, ngram_join,
+                            passages, quality, sharding)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -61,3 +62,22 @@ def license_passages(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Passages of 50 words or more that documents share with an earlier one."""
     return passages.repeated_passages(_table(spark, folder, "documents"))
+
+
+def mined_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """Three hard negatives for each of the five best positives of every 50th embedding.
+
+    Every seventh embedding stands for a wrongly labelled one and counts under the next label.
+    """
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives.hard_negatives(_table(spark, folder, "embeddings").withColumn("label", label), F.col("vec_id") % 50 == 0)
+
+
+def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """The embeddings in 16 clusters, after three rounds of k-means."""
+    return clusters.cluster_vectors(_table(spark, folder, "embeddings"), k=16, rounds=3)
+
+
+def equal_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """For each document, the one that stays of all with the same text."""
+    return exact_copies.exact_copies(_table(spark, folder, "documents"))
