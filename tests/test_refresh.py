@@ -5,12 +5,13 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 from rows import bar, calendar, d, marketinfo
 
 from panelforge.plans import refresh as plans
 from panelforge.sources import history as hs
-from panelforge.sources import tables
-from panelforge.sources.snapshots import single_csv
+from panelforge.sources import saved, tables
+from panelforge.sources.snapshots import ordered_csv, single_csv
 from panelforge.sources.tables import HISTORY_TEXT_SCHEMA
 
 HIST_COLS = [f.name for f in HISTORY_TEXT_SCHEMA.fields]
@@ -128,3 +129,61 @@ def test_backfill_appends_to_the_stored_history(spark, tmp_path):
     found = plans.pool_backfill(spark, str(tmp_path), f"{tmp_path}/out")
     assert [r.TRADE_CODE for r in found.collect()] == ["B"]
     assert sorted(r.TRADE_CODE for r in spark.read.parquet(f"{tmp_path}/out/snapshot").collect()) == ["A", "B"]
+
+
+def test_next_refresh_continues_and_writes_one_month(spark, tmp_path):
+    """December's bars stay in their folder; a repeated run finds nothing, whatever was corrected since."""
+    history = [hist_row("2023-12-28", "000001.SZ", 9.0), hist_row("2024-01-03", "000001.SZ", 10.0), hist_row("someday", "000001.SZ", 1.0)]
+    first = write_folder(spark, tmp_path / "1", [bar("2024-01-04", "000001.SZ", "10.10")], history, ["000001.SZ"])
+    second = write_folder(spark, tmp_path / "2", [
+        bar("2024-01-04", "000001.SZ", "99.00", updated="2024-01-05 10:00:00"), bar("2024-01-05", "000001.SZ", "10.20")], history[:1], ["000001.SZ"])
+    store = str(tmp_path / "store")
+    assert plans.refresh(spark, first, store).written
+    before = saved.current(spark, store)
+    assert [len(spark.read.parquet(str(q)).collect()) for q in tmp_path.glob("store/data/*/quarantine")] == [1]
+    result = plans.refresh(spark, second, store)
+    after = saved.current(spark, store)
+    assert set(after.parts) == {"2023-12", "2024-01"} and after.parts["2023-12"] == before.parts["2023-12"]
+    assert after.parts["2024-01"] != before.parts["2024-01"]
+    expected = [("2023-12-28", 9.0), ("2024-01-03", 10.0), ("2024-01-04", 10.1), ("2024-01-05", 10.2)]
+    assert sorted((r.DT.isoformat(), float(r.CLOSE)) for r in result.result.collect()) == expected
+    again = plans.refresh(spark, second, store)
+    assert not again.written and saved.current(spark, store) == after
+    assert sorted((r.DT.isoformat(), float(r.CLOSE)) for r in again.result.collect()) == expected
+
+
+def test_evening_refreshes(spark, tmp_path):
+    """A late row and a correction written after their date was fetched never get in; stopping changes nothing."""
+    source = [
+        bar("2024-01-04", "000001.SZ", "10.00"), bar("2024-01-04", "000001.SZ", "10.50", updated="2024-01-05 10:00:00"),
+        bar("2024-01-05", "000001.SZ", "11.00", updated="2024-01-08 09:00:00"),   # late, but nothing newer was fetched before it
+        bar("2024-01-08", "000002.SZ", "7.00"), bar("2024-01-08", "000001.SZ", "12.00", updated="2024-01-09 09:00:00"),
+        bar("2024-01-09", "000002.SZ", "8.00", name='a "quoted", name '), bar("2024-01-10", "000003.SZ", "8.00")]
+    history = [hist_row("2024-01-03", "000001.SZ", 9.0)] * 2 + [hist_row("nan", "000001.SZ", 9.0)]
+    folder = write_folder(spark, tmp_path / "t", source, history, ["000001.SZ", "000002.SZ"])
+    rows = lambda df: sorted((r.DT.isoformat(), r.TRADE_CODE, float(r.CLOSE), r.SEC_NAME) for r in df.collect())
+    whole = rows(plans.daily_refresh_chain(spark, folder, str(tmp_path / "whole")))
+    assert whole == [("2024-01-03", "000001.SZ", 9.0, "NAME"), ("2024-01-04", "000001.SZ", 10.0, "NAME"), ("2024-01-05", "000001.SZ", 11.0, "NAME"),
+                     ("2024-01-08", "000002.SZ", 7.0, "NAME"), ("2024-01-09", "000002.SZ", 8.0, 'a "quoted", name ')]
+    store = str(tmp_path / "parts")
+    runs = [tuple(r)[:2] for day in ("2024-01-04", "2024-01-05", "2024-01-09") for r in plans.refresh_evenings(spark, folder, store, d(day)).collect()]
+    assert runs == [(d("2024-01-04"), 1), (d("2024-01-05"), 0), (d("2024-01-05"), 0), (d("2024-01-08"), 2), (d("2024-01-09"), 1)]
+    before = saved.current(spark, store)
+    assert rows(plans.daily_refresh_chain(spark, folder, store)) == whole and saved.current(spark, store) == before
+
+
+def test_evening_refreshes_without_new_rows_save_nothing(spark, tmp_path):
+    history = [hist_row("2024-01-03", "000001.SZ", 9.0)] * 2
+    folder = write_folder(spark, tmp_path / "t", [bar("2024-01-08", "000009.SZ", "7.00")], history, ["000001.SZ"])
+    assert plans.daily_refresh_chain(spark, folder, str(tmp_path / "s")).count() == 2
+    assert saved.current(spark, str(tmp_path / "s")).number == 0
+
+
+def test_large_export_is_sorted_by_ranges(spark, tmp_path):
+    rows = spark.range(5000).selectExpr("cast(id * 7919 % 5000 as int) a", "if(id % 9 = 0, null, concat('x \"', id, '\", ')) b").repartition(7)
+    ordered_csv(rows, [F.col("a").desc()], str(tmp_path / "all.csv"), **hs.CSV_OPTIONS)
+    lines = (tmp_path / "all.csv").read_text().splitlines()
+    assert lines[0] == "a,b" and [int(x.split(",")[0]) for x in lines[1:]] == list(range(4999, -1, -1))
+    back = spark.read.schema(rows.schema).options(**hs.CSV_OPTIONS).csv(str(tmp_path / "all.csv"))
+    assert sorted(back.collect(), key=str) == sorted(rows.collect(), key=str)
+    assert [p.name for p in tmp_path.iterdir() if not p.name.startswith(".")] == ["all.csv"]
