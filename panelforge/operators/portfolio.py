@@ -144,6 +144,28 @@ def portfolio_returns(signals: DataFrame, traded: DataFrame, calendar: DataFrame
     return out.select("DT", ret.alias("ret"), "nav")
 
 
+def held_shares(signals: DataFrame, traded: DataFrame, calendar: DataFrame, first_exec, last_dt) -> DataFrame:
+    """``DT, TRADE_CODE, share, nav``: what the portfolio holds through each session, as known before it opens.
+
+    ``share`` is the stock's part of the portfolio's value at the close before, and ``nav`` the net
+    value then. There are rows for each session after a close from ``first_exec`` to ``last_dt``, so
+    also for the one that comes next. A session on which the portfolio holds cash has none.
+    """
+    following = sessions(calendar).select(F.col("DT").alias("close_dt"), F.lead("DT").over(Window.orderBy("DT")).alias("DT"))
+    periods = session_periods(calendar, first_exec, last_dt).select(F.col("DT").alias("close_dt"), F.col("held_from").alias("exec_date")) \
+        .join(following, "close_dt").where(F.col("DT").isNotNull())
+    held = periods.join(signals.select("exec_date", "TRADE_CODE", "weight"), "exec_date")
+    prices = prices_as_of(held.select("TRADE_CODE", F.col("close_dt").alias("DT")).unionByName(
+        held.select("TRADE_CODE", F.col("exec_date").alias("DT"))), traded)
+    entry = prices.select("TRADE_CODE", F.col("DT").alias("exec_date"), F.col("P").alias("_p0"))
+    last = prices.select("TRADE_CODE", F.col("DT").alias("close_dt"), F.col("P").alias("_p1"))
+    value = F.col("weight") * F.try_divide("_p1", "_p0")
+    valued = held.join(entry, ["TRADE_CODE", "exec_date"], "left").join(last, ["TRADE_CODE", "close_dt"], "left")
+    nav = portfolio_returns(signals, traded, calendar, first_exec, last_dt).select(F.col("DT").alias("close_dt"), "nav")
+    return valued.join(nav, "close_dt").select(
+        "DT", "TRADE_CODE", F.try_divide(value, F.sum(value).over(Window.partitionBy("DT"))).alias("share"), "nav")
+
+
 def performance_summary(returns: DataFrame) -> DataFrame:
     """One row: sessions, total and annual return, annual volatility, Sharpe, maximum drawdown.
 

@@ -127,6 +127,13 @@ def portfolio_backtest(spark: SparkSession, folder: str, target: str | None = No
     return returns
 
 
+def held_shares(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """What the strategy holds through each session, with shares of its value and the net value before; written once."""
+    b = backtest_inputs(spark, folder)
+    return write_parquet(pf.held_shares(b.signals, b.traded, b.calendar, b.first_exec, b.last_dt),
+                         target or run_folder(spark, "held_shares"))
+
+
 def benchmark_excess_returns(spark: SparkSession, folder: str) -> DataFrame:
     """The strategy's daily return set against the equal-weighted market's."""
     b = backtest_inputs(spark, folder)
@@ -233,3 +240,19 @@ ex AS (SELECT r.DT, r.ret, m.market_ret, r.ret - m.market_ret AS excess FROM ret
 te AS (SELECT *, stddev_samp(excess) OVER w * sqrt(252) AS tracking_error, avg(excess) OVER w AS mean_excess
        FROM ex WINDOW w AS (ORDER BY DT ROWS UNBOUNDED PRECEDING))""", body="""SELECT DT, ret, market_ret, excess, tracking_error,
   CASE WHEN tracking_error <> 0 THEN mean_excess * 252 / tracking_error END AS information_ratio FROM te""")
+LIVE_PORTFOLIO_VALUE_SQL = sql.with_ctes(*_CTES, """ps AS (SELECT DT, lag(DT) OVER (ORDER BY DT) AS close_dt, valued_from FROM per),
+hs AS (SELECT ps.*, g.TRADE_CODE, g.weight FROM ps JOIN signals g ON g.exec_date = ps.valued_from),
+h1 AS (SELECT hs.*, t.C AS q1 FROM hs ASOF LEFT JOIN traded t ON hs.TRADE_CODE = t.TRADE_CODE AND hs.close_dt >= t.DT),
+h0 AS (SELECT h1.*, t.C AS q0 FROM h1 ASOF LEFT JOIN traded t ON h1.TRADE_CODE = t.TRADE_CODE AND h1.valued_from >= t.DT),
+shares AS (SELECT h0.DT, TRADE_CODE, n.nav, weight * q1 / q0 / sum(weight * q1 / q0) OVER (PARTITION BY h0.DT) AS share
+           FROM h0 JOIN navs n ON n.DT = h0.close_dt),
+msg AS (SELECT s.*, f.MSG_ID, f.COMMIT_TS, f.OP = 'U' AND f.CLOSE > 0 AND f.PREV_CLOSE > 0 AS priced,
+               share * (CAST(f.CLOSE AS DOUBLE) / nullif(CAST(f.PREV_CLOSE AS DOUBLE), 0) - 1) AS gain
+        FROM bar_feed f JOIN shares s ON f.DT = s.DT AND upper(trim(f.TRADE_CODE)) = s.TRADE_CODE WHERE CAST(f.COMMIT_TS AS DATE) = f.DT),
+slot AS (SELECT DISTINCT DT, nav, time_bucket(INTERVAL 5 MINUTE, COMMIT_TS) AS slot_start FROM msg),
+latest AS (SELECT s.DT, s.nav, s.slot_start, m.TRADE_CODE, arg_max(CASE WHEN coalesce(m.priced, false) THEN m.gain ELSE 'nan'::DOUBLE END,
+                  (m.COMMIT_TS, m.MSG_ID)) AS gain
+           FROM slot s JOIN msg m ON m.DT = s.DT AND m.COMMIT_TS < s.slot_start + INTERVAL 5 MINUTE GROUP BY ALL)""",
+                                         body="""SELECT DT, slot_start, count(*) FILTER (WHERE NOT isnan(gain)) AS priced,
+  coalesce(sum(gain) FILTER (WHERE NOT isnan(gain)), 0.0) AS day_return,
+  nav * (1 + coalesce(sum(gain) FILTER (WHERE NOT isnan(gain)), 0.0)) AS nav FROM latest GROUP BY DT, slot_start, nav""")

@@ -34,21 +34,15 @@ def new_alerts(batch: DataFrame, earlier: DataFrame) -> DataFrame:
     return first.join(seen, ["DT", "TRADE_CODE"], "left_anti").select(*ALERT_COLUMNS)
 
 
-def apply_batch(batch: DataFrame, epoch_id: int, log: str) -> None:
-    spark = batch.sparkSession
-    if epochs.published(spark, log, epoch_id):
-        return
-    earlier = epochs.read_log(spark, log, ALERT_SCHEMA, before_epoch=epoch_id)
-    epochs.publish(new_alerts(batch, earlier), log, epoch_id)
+def apply_batch(rows: DataFrame, batch: epochs.Batch, log: str) -> None:
+    earlier = epochs.read_log(rows.sparkSession, log, ALERT_SCHEMA)
+    epochs.publish(new_alerts(rows, earlier), log, batch)
 
 
 def start(stream: DataFrame, log: str, checkpoint: str, available_now: bool = True,
           processing_time: str | None = None) -> StreamingQuery:
-    writer = stream.writeStream.option("checkpointLocation", checkpoint) \
-        .foreachBatch(lambda df, epoch_id: apply_batch(df, epoch_id, log))
-    writer = writer.trigger(availableNow=True) if available_now else \
-        writer.trigger(processingTime=processing_time or "1 minute")
-    return writer.start()
+    writer = stream.writeStream.option("checkpointLocation", checkpoint)
+    return epochs.start(writer, lambda rows, batch: apply_batch(rows, batch, log), available_now, processing_time)
 
 
 def alerts(spark: SparkSession, log: str) -> DataFrame:

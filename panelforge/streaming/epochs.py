@@ -1,61 +1,76 @@
-"""An append-only log of micro-batch outputs, one folder per epoch, published atomically."""
+"""Change logs of streams: saved tables to which each micro-batch adds its rows exactly once.
+
+The log remembers the last micro-batch of each query that it holds. A batch replayed after a
+failure is recognised by that, and a query that starts anew from an empty checkpoint counts as
+another one, so none of its batches is taken for an old one. Ten parts of a size are folded into a
+larger one, so the number of folders to read grows with the logarithm of the number of batches;
+readers that began before keep reading the old folders.
+"""
 
 from __future__ import annotations
 
-import uuid
+from collections.abc import Callable
+from concurrent.futures import Future
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+
+from panelforge.sources import saved
 
-EPOCH_WIDTH = 12
+PARTS_TO_FOLD = 10
 
 
-def epoch_folder(log: str, epoch_id: int) -> str:
-    return f"{log.rstrip('/')}/epoch={epoch_id:0{EPOCH_WIDTH}d}"
+class Batch(NamedTuple):
+    """A micro-batch; numbers of one query only grow."""
 
+    query: str
+    number: int
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
 
+def start(writer: DataStreamWriter, apply: Callable[[DataFrame, Batch], object], available_now: bool = True,
+          processing_time: str | None = None) -> StreamingQuery:
+    """Start a stream that calls ``apply`` with the rows and the name of each micro-batch.
 
-def published(spark: SparkSession, log: str, epoch_id: int) -> bool:
-    fs, p, _ = _fs(spark, epoch_folder(log, epoch_id))
-    return fs.exists(p)
+    ``available_now`` works off what is there and ends; else a batch starts every ``processing_time``.
+    """
+    query_id: Future[str] = Future()
+    writer = writer.foreachBatch(lambda rows, number: apply(rows, Batch(query_id.result(), number)))
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time or "1 minute")
+    query = writer.start()
+    query_id.set_result(query.id)
+    return query
 
 
-def publish(df: DataFrame, log: str, epoch_id: int) -> bool:
-    """Write ``df`` as epoch ``epoch_id`` unless that epoch is already in the log.
+def publish(df: DataFrame, log: str, batch: Batch, fold: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> bool:
+    """Add ``df`` to the log unless it already holds ``batch``; returns whether it was added.
 
-    Rows go to a private staging folder first (ignored by readers: its name starts with ``_``)
-    and appear in the log with one rename. Returns False when the epoch was already published,
-    and raises if the rename fails, so that the stream doesn't commit a batch that isn't in the log.
+    ``published`` is added to the rows: a number that grows with each batch. ``fold`` reduces the rows
+    of several batches, ``published`` included, to those that still matter.
     """
     spark = df.sparkSession
-    if published(spark, log, epoch_id):
+    before = saved.current(spark, log)
+    if before.facts.get(batch.query, -1) >= batch.number:
         return False
-    staging = f"{log.rstrip('/')}/_staging/{epoch_id:0{EPOCH_WIDTH}d}-{uuid.uuid4().hex}"
-    df.write.mode("errorifexists").parquet(staging)
-    fs, src, jvm = _fs(spark, staging)
-    dst = jvm.org.apache.hadoop.fs.Path(epoch_folder(log, epoch_id))
-    fs.mkdirs(dst.getParent())
-    if not fs.rename(src, dst):
-        raise OSError(f"could not publish {staging} as epoch {epoch_id} of {log}")
+    part = saved.new_part(log)
+    df.withColumn("published", F.lit(before.number + 1).cast("long")).write.mode("errorifexists").parquet(part)
+    version = saved.switch(spark, log, before, before.parts | {f"0-{before.number + 1}": part}, **{batch.query: batch.number})
+    _fold_parts(spark, log, version, T.StructType([*df.schema.fields, T.StructField("published", T.LongType())]), fold)
     return True
 
 
-def read_log(spark: SparkSession, log: str, schema, before_epoch: int | None = None) -> DataFrame:
-    """All published epochs (or those before ``before_epoch``) with an ``epoch`` column."""
-    fs, p, _ = _fs(spark, log)
-    if not fs.exists(p):
-        return spark.createDataFrame([], schema).withColumn("epoch", F.lit(0).cast("bigint"))
-    has_epoch = any(s.getPath().getName().startswith("epoch=") for s in fs.listStatus(p))
-    if not has_epoch:
-        return spark.createDataFrame([], schema).withColumn("epoch", F.lit(0).cast("bigint"))
-    with_epoch = T.StructType([*schema.fields, T.StructField("epoch", T.LongType())])
-    df = spark.read.schema(with_epoch).option("basePath", log).parquet(log)
-    if before_epoch is not None:
-        df = df.where(F.col("epoch") < before_epoch)
-    return df
+def _fold_parts(spark: SparkSession, log: str, version: saved.Version, schema: T.StructType, fold: Callable[[DataFrame], DataFrame]) -> None:
+    level = 0
+    while len(names := [name for name in version.parts if name.startswith(f"{level}-")]) >= PARTS_TO_FOLD:
+        part = saved.new_part(log)
+        fold(saved.read_parts(spark, version, schema, names)).select(*schema.names).write.mode("errorifexists").parquet(part)
+        level += 1
+        rest = {name: folder for name, folder in version.parts.items() if name not in names}
+        version = saved.switch(spark, log, version, rest | {f"{level}-{version.number + 1}": part})
+
+
+def read_log(spark: SparkSession, log: str, schema: T.StructType) -> DataFrame:
+    """All rows that still matter, with ``published``."""
+    return saved.read_parts(spark, saved.current(spark, log), T.StructType([*schema.fields, T.StructField("published", T.LongType())]))

@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from panelforge.operators import feed as fd
+from panelforge.operators.versions import BAR_KEY, keep_latest
 from panelforge.streaming import epochs
 
 CHANGE_SCHEMA = T.StructType([
@@ -38,23 +39,24 @@ def batch_changes(batch: DataFrame) -> DataFrame:
     return fd.key_winners(fd.normalized(batch)).select(*[f.name for f in CHANGE_SCHEMA.fields])
 
 
-def apply_batch(batch: DataFrame, epoch_id: int, log: str) -> None:
-    epochs.publish(batch_changes(batch), log, epoch_id)
+def apply_batch(rows: DataFrame, batch: epochs.Batch, log: str) -> None:
+    epochs.publish(batch_changes(rows), log, batch, fold=_winners)
+
+
+def _winners(changes: DataFrame) -> DataFrame:
+    return keep_latest(changes, BAR_KEY, fd.VERSION_ORDER)
 
 
 def start(stream: DataFrame, log: str, checkpoint: str, available_now: bool = True,
           processing_time: str | None = None) -> StreamingQuery:
     """Start applying a stream of feed rows to the table whose change log is ``log``."""
-    writer = stream.writeStream.option("checkpointLocation", checkpoint) \
-        .foreachBatch(lambda df, epoch_id: apply_batch(df, epoch_id, log))
-    writer = writer.trigger(availableNow=True) if available_now else \
-        writer.trigger(processingTime=processing_time or "1 minute")
-    return writer.start()
+    writer = stream.writeStream.option("checkpointLocation", checkpoint)
+    return epochs.start(writer, lambda rows, batch: apply_batch(rows, batch, log), available_now, processing_time)
 
 
 def table(spark: SparkSession, log: str) -> DataFrame:
     """The bar table: each key's latest committed version, deleted keys absent."""
-    changes = epochs.read_log(spark, log, CHANGE_SCHEMA).drop("epoch")
+    changes = epochs.read_log(spark, log, CHANGE_SCHEMA)
     return fd.live_state(fd.key_winners(changes))
 
 
