@@ -11,16 +11,17 @@ come back to the driver.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from fractions import Fraction
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor, LinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from panelforge.operators.research import spearman
 
@@ -68,52 +69,77 @@ def rank_ic(scored: DataFrame, pred: str = "pred", label: str = "label", min_n:
     return spearman(scored, ["signal_date"], pred, label, min_n)
 
 
-def _solve_from_totals(v: np.ndarray, d: int, lam: float) -> tuple[float, np.ndarray]:
-    """Ridge intercept and coefficients from summed [1, x] Gram matrix and x'y (exact closed form)."""
-    xx = v[: d * d].reshape(d, d)
-    xy = v[d * d: d * d + d]
+def _solve_from_sums(sums: np.ndarray, p: int, lam: float) -> np.ndarray:
+    """Ridge intercept and coefficients from the sums of :func:`sums_by_date` (exact closed form)."""
+    pairs = len(sums) - p - 1
+    xx, xy = np.zeros((p + 1, p + 1)), sums[pairs:]
+    xx[np.triu_indices(p + 1)] = sums[:pairs]
     n = xx[0, 0]
-    if n <= 0:
-        return 0.0, np.zeros(d - 1)
     mean_x, mean_y = xx[0, 1:] / n, xy[0] / n
-    sxx = xx[1:, 1:] / n - np.outer(mean_x, mean_x)
+    sxx = (np.triu(xx) + np.triu(xx, 1).T)[1:, 1:] / n - np.outer(mean_x, mean_x)
     sxy = xy[1:] / n - mean_x * mean_y
-    b = np.linalg.solve(sxx + lam * np.eye(d - 1), sxy) if lam > 0 else np.linalg.lstsq(sxx, sxy, rcond=None)[0]
-    return float(mean_y - mean_x @ b), b
+    b = np.linalg.solve(sxx + lam * np.eye(p), sxy) if lam > 0 else np.linalg.lstsq(sxx, sxy, rcond=None)[0]
+    return np.append(mean_y - mean_x @ b, b)
 
 
-def gram_totals(rows: DataFrame, features: Sequence[str], label: str = "label") -> np.ndarray:
-    """Sum over rows of the [1, x] Gram matrix, x'y and y'y, in one distributed pass.
+def sums_by_date(samples: DataFrame, features: Sequence[str], known: str = "next_exec_date") -> DataFrame:
+    """``known, sums``: per date on which labels became known, all that a ridge fit needs of its samples.
 
-    Each signal date's cross-section is reduced to its matrices inside its own task; the
-    per-date matrices are then summed by a partial aggregate. Only (p + 1)^2 numbers reach the
-    driver, however many rows are summed.
+    That is the upper triangle of the Gram matrix of [1, x], and x'y, as one array. Each date's
+    cross-section, as long as the list of stocks at most, is reduced inside its own task.
     """
     features = list(features)
-    d = len(features) + 1
-    schema = T.StructType([T.StructField("signal_date", T.DateType()), T.StructField("i", T.LongType()),
-                           T.StructField("v", T.DoubleType())])
-    per_date = rows.where(F.col(label).isNotNull()).select("signal_date", F.col(label).alias("label"), *features) \
-        .groupBy("signal_date").applyInPandas(_gram(features, "signal_date"), schema)
-    totals = np.zeros(d * d + d + 1)
-    for r in per_date.groupBy("i").agg(F.sum("v").alias("v")).collect():
-        totals[r["i"]] = r["v"]
-    return totals
+
+    def per_date(pdf: pd.DataFrame) -> pd.DataFrame:
+        x = np.column_stack([np.ones(len(pdf)), pdf[features].to_numpy(dtype="float64")])
+        sums = np.concatenate([(x.T @ x)[np.triu_indices(len(features) + 1)], x.T @ pdf["label"].to_numpy(dtype="float64")])
+        return pd.DataFrame({"known": [pdf["known"].iloc[0]], "sums": [sums]})
+
+    rows = samples.where(F.col("label").isNotNull()).select(F.col(known).alias("known"), "label", *features)
+    return rows.groupBy("known").applyInPandas(per_date, "known date, sums array<double>")
+
+
+def models_known_by(sums: DataFrame, asked: DataFrame, features: Sequence[str], grid: Sequence[float]) -> DataFrame:
+    """``as_of, lambda, coef``: for each date in ``asked(as_of)`` and penalty, the ridge fitted on all samples known by then.
+
+    The sums, one row per date however many stocks there are, are added up in order of dates by one
+    task that holds a single total. A date before any sample is known has no model.
+    """
+    p, grid = len(features), list(grid)
+    events = sums.select(F.col("known").alias("as_of"), "sums").unionByName(
+        asked.select("as_of", F.lit(None).cast("array<double>").alias("sums")).distinct())
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = 0.0
+        for batch in batches:
+            found = []
+            for date, sums_then in zip(batch.column("as_of"), batch.column("sums"), strict=True):
+                if sums_then.is_valid:
+                    total = total + sums_then.values.to_numpy()
+                elif np.ndim(total):
+                    found += [(date.as_py(), lam, _solve_from_sums(total, p, lam)) for lam in grid]
+            if found:
+                dates, lams, coefs = zip(*found, strict=True)
+                yield pa.RecordBatch.from_pydict({"as_of": pa.array(dates, pa.date32()), "lambda": lams, "coef": list(coefs)})
+
+    # A date's own samples come before the question that is asked on it.
+    ordered = events.repartition(1).sortWithinPartitions("as_of", F.col("sums").isNull())
+    return ordered.mapInArrow(run, "as_of date, lambda double, coef array<double>")
 
 
 def tune_ridge(train: DataFrame, valid: DataFrame, features: Sequence[str], grid=LAMBDA_GRID):
     """Fit every penalty on ``train`` and rank them by mean per-date rank IC on ``valid``.
 
-    The training Gram matrix is aggregated once and every penalty is solved from it. Returns the
+    The training rows are summed once and every penalty is solved from these sums. Returns the
     result table and the chosen model (greatest mean IC, ties to the larger lambda).
     """
     spark = train.sparkSession
     features = list(features)
-    totals = gram_totals(train, features)
-    models = []
-    for lam in grid:
-        b0, b = _solve_from_totals(totals, len(features) + 1, lam)
-        models.append(Ridge(lam, b0, [float(c) for c in b], features))
+    sums = sums_by_date(train, features, known="signal_date")
+    end = sums.agg(F.max("known").alias("as_of")).where("as_of is not null")
+    coefs = {r["lambda"]: r["coef"] for r in models_known_by(sums, end, features, grid).collect()}
+    nothing = [0.0] * (len(features) + 1)
+    models = [Ridge(lam, b0, b, features) for lam in grid for b0, *b in [coefs.get(lam, nothing)]]
     scored = None
     for m in models:
         part = valid.select("signal_date", "label", m.predict().alias("pred")).withColumn("lambda", F.lit(m.lam))
@@ -157,30 +183,7 @@ def fit_gbt(rows: DataFrame, features: Sequence[str], label: str = "label", max_
 
 
 # ---------------------------------------------------------------------------------------------
-# Walk-forward refits from per-date sufficient statistics.
-
-def _gram(features: Sequence[str], key: str):
-    cols = list(features)
-    d = len(cols) + 1
-
-    def per_key(pdf: pd.DataFrame) -> pd.DataFrame:
-        x = np.column_stack([np.ones(len(pdf)), pdf[cols].to_numpy(dtype="float64")])
-        y = pdf["label"].to_numpy(dtype="float64")
-        stats = np.concatenate([(x.T @ x).ravel(), x.T @ y, [float(y @ y)]])
-        return pd.DataFrame({key: pdf[key].iloc[0], "i": np.arange(d * d + d + 1, dtype="int64"), "v": stats})
-    return per_key
-
-
-def _solve(features: Sequence[str], grid: Sequence[float], key: str):
-    d = len(features) + 1
-
-    def per_key(pdf: pd.DataFrame) -> pd.DataFrame:
-        v = pdf.sort_values("i")["v"].to_numpy()
-        solved = [_solve_from_totals(v, d, lam) for lam in grid]
-        return pd.DataFrame({key: [pdf[key].iloc[0]] * len(grid), "lambda": list(grid),
-                             "coef": [[b0, *b.tolist()] for b0, b in solved]})
-    return per_key
-
+# Walk-forward refits from per-date sums.
 
 def walk_forward(samples_std: DataFrame, scoring_std: DataFrame, schedule: DataFrame, features: Sequence[str],
                  lam: float = 0.1) -> DataFrame:
@@ -192,34 +195,66 @@ def walk_forward_grid(samples_std: DataFrame, scoring_std: DataFrame, schedule:
                       features: Sequence[str], grid: Sequence[float] = LAMBDA_GRID) -> DataFrame:
     """Walk-forward scores for every penalty: ``signal_date, TRADE_CODE, lambda, pred``.
 
-    Each sample's sufficient statistics (Gram matrix of [1, x], x'y) are summed per knowledge
-    date (its label's end) inside the task holding that date, accumulated over dates by a
-    window per statistic, and solved per signal date; only per-date matrices move, never rows.
+    Only each date's sums and the coefficients move, never the samples.
     """
-    features = list(features)
-    stat_schema = T.StructType([T.StructField("known", T.DateType()), T.StructField("i", T.LongType()),
-                                T.StructField("v", T.DoubleType())])
-    per_date = samples_std.select(F.col("next_exec_date").alias("known"), "label", *features) \
-        .groupBy("known").applyInPandas(_gram(features, "known"), stat_schema)
-    cum = per_date.select("known", "i", F.sum("v").over(
-        Window.partitionBy("i").orderBy("known").rowsBetween(Window.unboundedPreceding, 0)).alias("v"))
-    # As-of lookup on date-level tables: the latest knowledge date on or before each signal date.
-    known = F.col("next_exec_date")
-    marks = samples_std.select(known.alias("D"), known.alias("_k"), F.lit(0).alias("_sig")).distinct() \
-        .unionByName(schedule.select(F.col("signal_date").alias("D"), F.lit(None).cast("date").alias("_k"),
-                                     F.lit(1).alias("_sig")).distinct())
-    upto = Window.orderBy("D", "_sig").rowsBetween(Window.unboundedPreceding, 0)
-    latest_known = marks.select("D", "_sig", F.last("_k", ignorenulls=True).over(upto).alias("known")) \
-        .where((F.col("_sig") == 1) & F.col("known").isNotNull()) \
-        .select(F.col("D").alias("signal_date"), "known")
-    stats = cum.join(F.broadcast(latest_known), "known").select("signal_date", "i", "v")
-    coef_schema = T.StructType([T.StructField("signal_date", T.DateType()), T.StructField("lambda", T.DoubleType()),
-                                T.StructField("coef", T.ArrayType(T.DoubleType()))])
-    coefs = stats.groupBy("signal_date").applyInPandas(_solve(features, grid, "signal_date"), coef_schema)
+    asked = schedule.select(F.col("signal_date").alias("as_of"))
+    return score(scoring_std, models_known_by(sums_by_date(samples_std, features), asked, features, grid), features)
+
+
+def score(scoring_std: DataFrame, models: DataFrame, features: Sequence[str]) -> DataFrame:
+    """``signal_date, TRADE_CODE, lambda, pred``: each date's stocks scored by the models as of that date."""
     x = F.array(F.lit(1.0), *[F.col(f) for f in features])
     dot = F.aggregate(F.zip_with("coef", x, lambda a, b: a * b), F.lit(0.0), lambda acc, v: acc + v)
-    scored = scoring_std.join(coefs, scoring_std.DT == coefs.signal_date)
-    return scored.select("signal_date", "TRADE_CODE", "lambda", dot.alias("pred"))
+    return scoring_std.join(models, scoring_std.DT == models.as_of) \
+        .select(F.col("as_of").alias("signal_date"), "TRADE_CODE", "lambda", dot.alias("pred"))
+
+
+def retuned_penalties(samples_std: DataFrame, sums: DataFrame, schedule: DataFrame, features: Sequence[str],
+                      grid: Sequence[float] = LAMBDA_GRID, train_share: str = "0.75") -> DataFrame:
+    """``signal_date, lambda, mean_ic``: for each signal date the best penalty on the samples known by then.
+
+    Of the dates of known samples the first ``train_share`` are for training, as far as their labels
+    were known by the last of them, and the rest for validation. The penalty with the greatest mean
+    rank correlation on the validation dates wins, and the largest one of those within 1e-9. Dates
+    on which no penalty can be judged are left out. ``sums`` are those of the samples.
+
+    Models are fitted once for each end of training and judge each later date inside the task that
+    holds it. What passes the driver is one row per week, and the models' coefficients.
+    """
+    features, grid = list(features), list(grid)
+    spark = samples_std.sparkSession
+    dates = sorted(map(tuple, samples_std.select("signal_date", "next_exec_date").distinct().collect()))
+    plans = []
+    for asked, in schedule.select("signal_date").distinct().collect():
+        known = [day for day, end in dates if end <= asked]
+        if known:
+            plans.append((asked, known[max(1, math.floor(Fraction(train_share) * len(known))) - 1]))
+    plan = spark.createDataFrame(plans, "asked date, train_end date")
+    fitted = models_known_by(sums, plan.select(F.col("train_end").alias("as_of")), features, grid).collect()
+    last = {end: max(asked for asked, e in plans if e == end) for _, end in plans}
+    models = [(r.as_of, last[r.as_of], r["lambda"], np.array(r.coef)) for r in sorted(fitted)]
+
+    def judge(pdf: pd.DataFrame) -> pd.DataFrame:
+        day, known = pdf["signal_date"].iloc[0], pdf["next_exec_date"].max()
+        judged = [m for m in models if m[0] < day and known <= m[1]] if len(pdf) >= 3 else []
+        if not judged:
+            return pd.DataFrame()
+        # Equal stocks must tie, whatever order a matrix product adds in, so each distinct one is scored once.
+        x, which = np.unique(pdf[features].to_numpy(dtype="float64"), axis=0, return_inverse=True)
+        coefs = np.column_stack([m[3] for m in judged])
+        preds = pd.DataFrame((coefs[0] + x @ coefs[1:])[which.ravel()])
+        ranks = preds.rank().to_numpy() - (len(pdf) + 1) / 2
+        label = pdf["label"].rank().to_numpy() - (len(pdf) + 1) / 2
+        spread = np.sqrt((ranks**2).sum(axis=0) * (label @ label))
+        ic = np.divide(label @ ranks, spread, out=np.full(len(judged), np.nan), where=spread > 0)
+        return pd.DataFrame({"train_end": [m[0] for m in judged], "lambda": [m[2] for m in judged], "known": known, "ic": ic}).dropna()
+
+    ics = samples_std.select("signal_date", "next_exec_date", "label", *features).groupBy("signal_date") \
+        .applyInPandas(judge, "train_end date, lambda double, known date, ic double")
+    means = ics.join(plan, "train_end").where("known <= asked").groupBy("asked", "lambda").agg(F.avg("ic").alias("mean_ic"))
+    best = F.max("mean_ic").over(Window.partitionBy("asked"))
+    return means.withColumn("best", best).where("mean_ic >= best - 1e-9").groupBy(F.col("asked").alias("signal_date")) \
+        .agg(F.max(F.struct("lambda", "mean_ic")).alias("_b")).select("signal_date", "_b.lambda", "_b.mean_ic")
 
 
 def penalties_known_by_date(scores: DataFrame, samples: DataFrame, default: float = 0.1) -> DataFrame:

@@ -113,13 +113,11 @@ def rolling_performance(spark: SparkSession, folder: str, window: int = 60) -> D
     return pf.rolling_performance(_returns(backtest_inputs(spark, folder)), window)
 
 
-def portfolio_backtest(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
-    """Daily returns and net value; holdings, trades and the summary are written alongside.
+def write_backtest(b: Backtest, target: str) -> DataFrame:
+    """Write returns, holdings, trades and the performance summary of baskets below ``target``; returns the returns.
 
-    Returns are written first and every companion table is derived from that written table.
+    Returns are written first and the summary is derived from that written table.
     """
-    target = target or run_folder(spark, "portfolio_backtest")
-    b = backtest_inputs(spark, folder)
     returns = write_parquet(_returns(b), f"{target}/returns")
     write_parquet(pf.holdings(b.signals, b.calendar, b.first_exec, b.last_dt), f"{target}/holdings")
     write_parquet(_trades(b), f"{target}/trades")
@@ -127,6 +125,11 @@ def portfolio_backtest(spark: SparkSession, folder: str, target: str | None = No
     return returns
 
 
+def portfolio_backtest(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Daily returns and net value; holdings, trades and the summary are written alongside."""
+    return write_backtest(backtest_inputs(spark, folder), target or run_folder(spark, "portfolio_backtest"))
+
+
 def held_shares(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """What the strategy holds through each session, with shares of its value and the net value before; written once."""
     b = backtest_inputs(spark, folder)

@@ -13,15 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelforge.operators import model as md
-from panelforge.operators import portfolio as pf
 from panelforge.operators import selection as sel
 from panelforge.operators.factors import ALL_FACTORS
 from panelforge.plans import sql
 from panelforge.plans.baskets import select_baskets, weekly_momentum_baskets
-from panelforge.plans.portfolio import backtest_inputs
+from panelforge.plans.portfolio import backtest_inputs, write_backtest
 from panelforge.plans.refresh import refresh
 from panelforge.plans.research import Research
-from panelforge.session import run_folder
+from panelforge.session import published_file, run_folder
 from panelforge.sources.snapshots import single_csv, write_parquet
 
 SIGNAL_SCHEMA = "TRADE_CODE string, weight double, pred double, signal_date date, exec_date date"
@@ -32,32 +31,55 @@ class StrategyRun:
     folder: str
     signals: DataFrame
     returns: DataFrame
-    summary: DataFrame
-    tuning: DataFrame
+
+
+def _training(r: Research) -> tuple[DataFrame, DataFrame]:
+    """Samples with standardised factors, and the factors of every stock to score on the signal dates."""
+    samples = r.samples.join(r.standardized.withColumnRenamed("DT", "signal_date"), ["signal_date", "TRADE_CODE"])
+    dates = F.broadcast(r.schedule.select(F.col("signal_date").alias("DT")).distinct())
+    return samples, r.standardized.join(dates, "DT")
+
+
+def _backtest(r: Research, scores: DataFrame, top_n: int, target: str) -> StrategyRun:
+    """Pick baskets by ``scores(signal_date, TRADE_CODE, pred)`` and write them with their backtest."""
+    scored = scores.join(r.bars.select(F.col("DT").alias("signal_date"), "TRADE_CODE", "IS_ST"), ["signal_date", "TRADE_CODE"]) \
+        .select(F.col("signal_date").alias("DT"), "TRADE_CODE", "IS_ST", "pred")
+    signals = write_parquet(select_baskets(r.bars, r.calendar, scored, top_n).signals, f"{target}/signals")
+    return StrategyRun(target, signals, write_backtest(backtest_inputs(r.spark, r.folder, signals), target))
 
 
 def strategy(spark: SparkSession, folder: str, top_n: int = 10, target: str | None = None) -> StrategyRun:
-    """Run every stage and write signals, holdings, trades, returns and the summary."""
+    """Run every stage and write scores, tuning, signals, holdings, trades, returns and the summary."""
     target = target or run_folder(spark, "run_strategy")
     r = Research(spark, folder, "run_strategy")
-    samples = r.samples.join(r.standardized.withColumnRenamed("DT", "signal_date"), ["signal_date", "TRADE_CODE"])
-    sig_dates = F.broadcast(r.schedule.select(F.col("signal_date").alias("DT")).distinct())
-    every = write_parquet(md.walk_forward_grid(samples, r.standardized.join(sig_dates, "DT"), r.schedule, ALL_FACTORS),
-                          f"{target}/scores")
+    samples, scoring = _training(r)
+    every = write_parquet(md.walk_forward_grid(samples, scoring, r.schedule, ALL_FACTORS), f"{target}/scores")
     tuning = write_parquet(md.penalties_known_by_date(every, r.samples), f"{target}/tuning")
-    scores = every.join(F.broadcast(tuning), ["signal_date", "lambda"])
-    scored = scores.join(r.bars.select(F.col("DT").alias("signal_date"), "TRADE_CODE", "IS_ST"),
-                         ["signal_date", "TRADE_CODE"]) \
-        .select(F.col("signal_date").alias("DT"), "TRADE_CODE", "IS_ST", "pred")
-    frames = select_baskets(r.bars, r.calendar, scored, top_n)
-    signals = write_parquet(frames.signals, f"{target}/signals")
-    b = backtest_inputs(spark, folder, signals)
-    returns = write_parquet(pf.portfolio_returns(b.signals, b.traded, b.calendar, b.first_exec, b.last_dt),
-                            f"{target}/returns")
-    write_parquet(pf.holdings(b.signals, b.calendar, b.first_exec, b.last_dt), f"{target}/holdings")
-    write_parquet(pf.rebalance_trades(b.signals, b.calendar, b.first_exec, b.last_dt), f"{target}/trades")
-    summary = write_parquet(pf.performance_summary(returns), f"{target}/summary")
-    return StrategyRun(target, signals, returns, summary, tuning)
+    return _backtest(r, every.join(F.broadcast(tuning), ["signal_date", "lambda"]), top_n, target)
+
+
+def model_backtest(spark: SparkSession, folder: str, top_n: int = 10, target: str | None = None) -> StrategyRun:
+    """Retune and refit the ridge model for each signal date on the samples known by then, and backtest its baskets."""
+    target = target or run_folder(spark, "model_basket_backtest")
+    r = Research(spark, folder, "model_basket_backtest")
+    samples, scoring = _training(r)
+    samples = write_parquet(samples, f"{target}/samples")
+    sums = write_parquet(md.sums_by_date(samples, ALL_FACTORS), f"{target}/sums")
+    tuning = write_parquet(md.retuned_penalties(samples, sums, r.schedule, ALL_FACTORS), f"{target}/tuning")
+    models = md.models_known_by(sums, tuning.select(F.col("signal_date").alias("as_of")), ALL_FACTORS, md.LAMBDA_GRID)
+    chosen = models.join(F.broadcast(tuning.select(F.col("signal_date").alias("as_of"), "lambda")), ["as_of", "lambda"])
+    return _backtest(r, md.score(scoring, chosen, ALL_FACTORS), top_n, target)
+
+
+def model_basket_backtest(spark: SparkSession, folder: str, target: str | None = None, basket_file: str | None = None) -> DataFrame:
+    """Daily return and net value of the baskets that the model picks, retuned each week.
+
+    Holdings, trades and the summary are written alongside. The newest basket replaces ``basket_file``,
+    by default ``latest_model_basket.csv`` in the session's shared folder.
+    """
+    run = model_backtest(spark, folder, target=target)
+    export_signal(run.signals, basket_file or published_file(spark, "latest_model_basket.csv"))
+    return run.returns
 
 
 def run_strategy(spark: SparkSession, folder: str, top_n: int = 10) -> DataFrame:
@@ -80,12 +102,14 @@ def signal_export(spark: SparkSession, folder: str, target: str | None = None) -
     return export_signal(weekly_momentum_baskets(spark, folder), target)
 
 
-def daily_run(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
-    """Refresh the history, rerun the strategy whether or not rows arrived, export the newest basket."""
-    target = target or run_folder(spark, "daily_run")
-    refresh(spark, folder, f"{target}/history")
-    run = strategy(spark, folder, target=f"{target}/strategy")
-    return export_signal(run.signals, f"{target}/latest_signal.csv")
+def daily_run(spark: SparkSession, folder: str, store: str | None = None, basket_file: str | None = None) -> DataFrame:
+    """Refresh the history, rerun the strategy whether or not rows arrived, export the newest basket.
+
+    Give the same ``store`` every day, so that the refresh continues from the day before. The basket
+    replaces ``basket_file``, by default ``latest_signal.csv`` in the session's shared folder.
+    """
+    refresh(spark, folder, store)
+    return export_signal(strategy(spark, folder).signals, basket_file or published_file(spark, "latest_signal.csv"))
 
 
 # Reference SQL: the newest momentum basket in export order.

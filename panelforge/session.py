@@ -61,3 +61,8 @@ def shared_dir(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new, empty folder for one run of ``job`` below the shared folder."""
     return f"{shared_dir(spark)}/panelforge/{job}/{uuid.uuid4().hex}"
+
+
+def published_file(spark: SparkSession, name: str) -> str:
+    """The fixed place of a file that each run replaces, for tools that read it by name."""
+    return f"{shared_dir(spark)}/panelforge/{name}"
