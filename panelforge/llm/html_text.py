@@ -14,13 +14,16 @@ import math
 import re
 from collections import Counter
 from collections.abc import Iterable, Iterator
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from panelforge.llm.labelled_pages import LABELLED_PAGES
 
-_TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|<[!?][^>]*>""", re.S)
+_MARKUP = re.compile(r"<(?:(!--)|[!?]|(/?)([a-zA-Z][^\s/>]*))")
+#: In a tag: its end, or the beginning of a quoted value. A quote elsewhere is a character like any other.
+_IN_TAG = re.compile(r""">|=\s*(["'])""")
 _NAMES = re.compile(r"""\s(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 _KEEP = re.compile(r'data-keep="([01])"')
 _WORD = re.compile(r"[a-z]+")
@@ -58,18 +61,60 @@ class Node:
         self.keep = m[1] if keep is not None and (m := _KEEP.search(attributes)) else keep
 
 
-def _after_raw(page: str, tag: str, at: int) -> int:
-    end = re.compile(rf"</{re.escape(tag)}\b[^>]*>", re.I).search(page, at)
-    return end.end() if end else len(page)
+class Tag(NamedTuple):
+    """A tag, or (without a name) another piece of markup, from ``start`` to ``end``."""
 
+    start: int
+    end: int
+    closing: bool = False
+    name: str = ""
+    attributes: str = ""
 
-def _silent_ends(page: str) -> dict[int, int]:
+
+class Markup:
+    """Reads a page's markup from front to back, so that broken pages take no longer than good ones.
+
+    As in browsers, a piece of markup that never ends runs to the end of the page. A quoted value
+    that never ends is taken as one without quotes.
+    """
+
+    def __init__(self, page: str):
+        self.page, self.unclosed = page, set()
+
+    def _past(self, what: str, at: int) -> int:
+        found = self.page.find(what, at)
+        return len(self.page) if found < 0 else found + len(what)
+
+    def next(self, at: int) -> Tag | None:
+        """The next piece of markup from ``at`` on."""
+        if not (begin := _MARKUP.search(self.page, at)):
+            return None
+        comment, closing, name = begin.groups()
+        if not name:
+            return Tag(begin.start(), self._past("-->" if comment else ">", begin.end()))
+        at = begin.end()
+        while found := _IN_TAG.search(self.page, at):
+            at, quote = found.end(), found[1]
+            if not quote:
+                return Tag(begin.start(), at, bool(closing), name.lower(), self.page[begin.end() : at - 1])
+            if quote not in self.unclosed:
+                end = self.page.find(quote, at)
+                at = end + 1 if end >= 0 else at
+                if end < 0:
+                    self.unclosed.add(quote)
+        return Tag(begin.start(), len(self.page))
+
+    def after_raw(self, name: str, at: int) -> int:
+        """Where an element without tags inside ends: past its end tag, or at the end of the page."""
+        end = re.compile(rf"</{re.escape(name)}(?=[\s/>])", re.I).search(self.page, at)
+        return self._past(">", end.end()) if end else len(self.page)
+
+
+def _silent_ends(markup: Markup) -> dict[int, int]:
     """From the end of each silent element's start tag to that of its end tag, if it has one within its parent."""
     ends, opened, counts, at = {}, [], Counter(), 0
-    while match := _TAG.search(page, at):
-        at = match.end()
-        closing, name, attributes = match.groups()
-        tag = name.lower() if name else ""
+    while found := markup.next(at):
+        _, at, closing, tag, attributes = found
         if not tag or tag in _INLINE or tag in _VOID:
             continue
         if closing:
@@ -81,7 +126,7 @@ def _silent_ends(page: str) -> dict[int, int]:
                 if tag in _SILENT:
                     ends[begin] = at
         elif tag in _RAW:
-            at = at if attributes.endswith("/") else _after_raw(page, tag, at)
+            at = at if attributes.endswith("/") else markup.after_raw(tag, at)
         elif tag not in _SILENT or not attributes.endswith("/"):
             opened.append((tag, at))
             counts[tag] += 1
@@ -93,6 +138,7 @@ def parse(page: str, labelled: bool = False) -> tuple[list[Node], list[tuple[int
     nodes, blocks = [Node("html", -1, "", "0" if labelled else None)], []
     stack, run, in_link, at = [0], [], 0, 0
     ends, silent = None, False
+    markup, open_tags = Markup(page), Counter()
 
     def close() -> None:
         if run:
@@ -109,41 +155,45 @@ def parse(page: str, labelled: bool = False) -> tuple[list[Node], list[tuple[int
             if in_link:
                 nodes[stack[-1]].linked += size
 
-    while match := _TAG.search(page, at):
-        add(page[at : match.start()])
-        at = match.end()
-        closing, name, attributes = match.groups()
-        if not name:
+    def leave(depth: int) -> None:
+        for node in stack[depth:]:
+            open_tags[nodes[node].tag] -= 1
+        del stack[depth:]
+
+    while found := markup.next(at):
+        add(page[at : found.start])
+        _, at, closing, tag, attributes = found
+        if not tag:
             continue
-        tag = name.lower()
         if tag == "br":
             run.append(" ")
         elif tag == "a":
             in_link = 0 if closing else 1
         elif tag in _RAW:
             if not closing and not attributes.endswith("/"):
-                at = _after_raw(page, tag, at)
+                at = markup.after_raw(tag, at)
         elif tag in _SILENT:
             if closing:
                 silent = False
             elif not attributes.endswith("/"):
-                ends = _silent_ends(page) if ends is None else ends
+                ends = _silent_ends(markup) if ends is None else ends
                 silent = silent or at not in ends
                 at = ends.get(at, at)
-        elif silent and tag not in _BLOCKS and not (closing and any(nodes[k].tag == tag for k in stack)):
+        elif silent and tag not in _BLOCKS and not (closing and open_tags[tag]):
             continue
         elif tag not in _INLINE:
             silent = False
             close()
             in_link = 0
             if closing:
-                if (k := next((k for k in range(len(stack) - 1, 0, -1) if nodes[stack[k]].tag == tag), 0)):
-                    del stack[k:]
+                if open_tags[tag]:
+                    leave(next(k for k in range(len(stack) - 1, 0, -1) if nodes[stack[k]].tag == tag))
             elif tag not in _VOID and tag not in ("html", "body"):
                 if nodes[stack[-1]].tag == "p" or nodes[stack[-1]].tag in _ENDS.get(tag, ()):
-                    stack.pop()
+                    leave(-1)
                 nodes.append(Node(tag, stack[-1], attributes, nodes[stack[-1]].keep))
                 stack.append(len(nodes) - 1)
+                open_tags[tag] += 1
             elif tag == "body" and labelled and (m := _KEEP.search(attributes)):
                 nodes[0].keep = m[1]
     add(page[at:])

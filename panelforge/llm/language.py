@@ -35,6 +35,8 @@ _SCRIPT_OF = np.zeros(0x10000, np.uint8)
 for _number, _ranges in enumerate(SCRIPTS.values(), 1):
     for _first, _last in _ranges:
         _SCRIPT_OF[_first : _last + 1] = _number
+# Digits and signs of a script, as far as two bytes encode them, don't make a word one of its language.
+_SCRIPT_OF[[point for point in range(0x800) if not chr(point).isalpha()]] = 0
 _LETTER = np.isin(np.arange(256), range(97, 123))
 
 
@@ -148,7 +150,7 @@ def identify(docs: DataFrame, model: Model) -> DataFrame:
                 names, shares, spans = [], [], []
                 for text, a, b in zip(texts, words.first[:-1].tolist(), words.first[1:].tolist(), strict=True):
                     weight = weights[a:b]
-                    if labels is None or not weight.any() and not any(c.isalpha() for c in text.decode()):
+                    if labels is None or not any(map(str.isalpha, text.decode())):
                         names.append("und"), shares.append(0.0), spans.append([])
                         continue
                     label = labels[a:b]

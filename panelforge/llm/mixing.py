@@ -53,12 +53,11 @@ def mix_sources(docs: DataFrame, weights: dict[str | None, float], repetition: f
     if not wanted:
         return docs.limit(0)
     scale = repetition * sum(sizes[s] for s in wanted) / sum(wanted.values())
-    steps = F.array().cast("array<double>")
-    for source, weight in wanted.items():
-        chances = F.array(*[F.lit(x) for x in _poisson_steps(weight * scale / sizes[source])])
-        steps = F.when(F.col("source").eqNullSafe(F.lit(source)), chances).otherwise(steps)
+    steps = docs.sparkSession.createDataFrame(
+        [(source, _poisson_steps(weight * scale / sizes[source])) for source, weight in wanted.items()], "__source string, __steps array<double>")
     position = _uniform(seed, "doc_id", "text")
-    copies = F.size(F.filter(steps, lambda chance: chance <= position))
-    return (docs.withColumn("__copy", F.explode(F.when(copies > 0, F.sequence(F.lit(1), copies))))
+    copies = F.size(F.filter("__steps", lambda chance: chance <= position))
+    return (docs.join(F.broadcast(steps), F.col("source").eqNullSafe(F.col("__source")))
+            .withColumn("__copy", F.explode(F.when(copies > 0, F.sequence(F.lit(1), copies))))
             .withColumn("__deal", F.xxhash64(F.lit(seed + 1), "doc_id", "__copy"))
-            .repartition("__deal").sortWithinPartitions("__deal").drop("__copy", "__deal"))
+            .repartition("__deal").sortWithinPartitions("__deal").select(*docs.columns))

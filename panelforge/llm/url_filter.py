@@ -14,12 +14,14 @@ def validity_intervals(changes: DataFrame) -> DataFrame:
     ``changes(list_name, entry, changed_at, listed)`` says when an entry was put on a list or taken
     off it. An entry holds from its listing to before its next change; ``valid_to`` is null while it
     still holds. Of changes at one time the listing counts. Rows without an entry or time are left out.
+    Upper and lower case are the same, and entries come out in lower case.
     """
-    rows = changes.where("entry is not null and changed_at is not null").groupBy("list_name", "entry", "changed_at").agg(
+    known = changes.where("entry is not null and changed_at is not null").withColumn("entry", F.lower("entry"))
+    rows = known.groupBy("list_name", "entry", "changed_at").agg(
         F.max(F.coalesce("listed", F.lit(False))).alias("listed"))
     later = Window.partitionBy("list_name", "entry").orderBy("changed_at")
     return rows.withColumn("valid_to", F.lead("changed_at").over(later)).where("listed").select(
-        "list_name", F.lower("entry").alias("entry"), F.col("changed_at").alias("valid_from"), "valid_to")
+        "list_name", "entry", F.col("changed_at").alias("valid_from"), "valid_to")
 
 
 def covering_entries(url: str | Column) -> Column:
