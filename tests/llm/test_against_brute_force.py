@@ -89,19 +89,54 @@ def test_large_subtrees_are_split(spark, texts, monkeypatch):
 
 
 def test_verbatim_passages_are_found(spark, texts):
-    """Nearly all are: a passage is only compared with the first document that has its signature."""
     found = passages.repeated_passages(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()
     words = {i: t.split() for i, t in texts.items()}
     first: dict[tuple, int] = {}
     hits = [any(r.doc_id == i and r.first_word <= k and k + 50 <= r.end_word for r in found)
             for i, w in words.items() for k in range(len(w) - 49) if first.setdefault(tuple(w[k : k + 50]), i) != i]
-    assert len(hits) > 2000 and np.mean(hits) > 0.98
+    assert len(hits) > 2000 and np.mean(hits) > 0.999
     for r in found:
         a, b = (shingles(" ".join(words[i][x:y])) for i, x, y in (
             (r.doc_id, r.first_word, r.end_word), (r.other_id, r.other_first_word, r.other_end_word)))
         assert r.other_id < r.doc_id and r.end_word - r.first_word >= 50 and len(a & b) >= 0.8 * len(a)
 
 
+def test_passages_around_a_common_phrase_are_found(spark):
+    """Many made-up documents hold one phrase of 42 words, and pairs of others a passage of 50 words around it."""
+    rng = random.Random(11)
+    words = lambda n: rng.choices(VOCABULARY, k=n)
+    phrase, out = words(42), {}
+    for _ in range(60):
+        out[len(out)] = words(30) + phrase + words(30)
+    pairs = []
+    for _ in range(200):
+        before = rng.randrange(9)
+        shared = words(before) + phrase + words(8 - before)
+        for _ in range(2):
+            out[len(out)] = words(rng.randrange(10, 80)) + shared + words(30)
+        pairs.append((len(out) - 1, shared))
+    found = passages.repeated_passages(spark.createDataFrame([(i, " ".join(w)) for i, w in out.items()], "doc_id long, text string")).collect()
+    spans = {}
+    for r in found:
+        spans.setdefault(r.doc_id, []).append(r)
+        assert r.other_id < r.doc_id
+    hit = [any(out[r.other_id][r.other_first_word : r.other_end_word] == out[i][r.first_word : r.end_word] and
+               " ".join(shared) in " ".join(out[i][r.first_word : r.end_word]) for r in spans.get(i, [])) for i, shared in pairs]
+    assert np.mean(hit) >= 0.99
+
+
+def test_matches_of_a_passage_lie_together_and_in_order():
+    """Two pieces at opposite ends of the other text are no passage; a later copy after a lone phrase is."""
+    text = np.arange(1, 65).astype(np.uint64)
+    noise = np.arange(1000, 6000).astype(np.uint64)
+    assert passages.common_passages(text, np.concatenate((text[:32], noise, text[32:]))) == []
+    assert (0, 51, 5042, 5093) in passages.common_passages(text, np.concatenate((text[:42], noise, text, noise[:9], text[5:])))
+    assert passages.common_passages(text, np.concatenate((noise, text[:30], noise[:1], text[30:]))) == [(0, 64, 5000, 5065)]
+    assert passages.common_passages(text, text[::-1].copy()) == []
+    again = np.tile(text[:3], 40)
+    assert {k for a, b, *_ in passages.common_passages(again, again[1:]) for k in range(a, b)} == set(range(120))
+
+
 def test_passages_with_a_changed_word_are_found(spark):
     """Made-up passages of 50 words, each in two texts that have nothing else in common; one middle word differs."""
     rng, docs = random.Random(21), []
