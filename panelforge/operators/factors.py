@@ -255,11 +255,12 @@ def _first_pass(block: int, w: int, dd: dict[int, str], sums: _Sums) -> Column |
 
 
 def factor_table(traded: DataFrame, names: Iterable[str] = ALL_FACTORS,
-                 keep: Sequence[str] = ()) -> DataFrame:
+                 keep: Sequence[str] = (), market: DataFrame | None = None) -> DataFrame:
     """Wide factor table: ``DT, TRADE_CODE, *keep`` and the requested ``alpha_`` columns.
 
     ``traded`` comes from :func:`traded_bars`. Only the requested formulas are planned, and the
-    market-mean join happens only when a beta factor is requested.
+    market-mean join happens only when a beta factor is requested. ``market(DT, m)`` gives the
+    market's means where ``traded`` doesn't hold all bars of every date.
     """
     names = list(names)
     numbers = sorted(int(n.split("_")[1]) for n in names)
@@ -267,7 +268,7 @@ def factor_table(traded: DataFrame, names: Iterable[str] = ALL_FACTORS,
     base = with_returns(traded)
     if _BETA_BLOCK in blocks:
         # One row per trading date: bounded by the calendar whatever the number of symbols.
-        base = base.join(F.broadcast(market_mean(base)), "DT", "left")
+        base = base.join(F.broadcast(market_mean(base) if market is None else market), "DT", "left")
     dd = {}
     if blocks & _DRAWDOWN_BLOCKS:
         dd = {w: f"_dd{w}" for w in WINDOWS}

@@ -100,7 +100,7 @@ def sums_by_date(samples: DataFrame, features: Sequence[str], known: str = "next
 
 
 def models_known_by(sums: DataFrame, asked: DataFrame, features: Sequence[str], grid: Sequence[float]) -> DataFrame:
-    """``as_of, lambda, coef``: for each date in ``asked(as_of)`` and penalty, the ridge fitted on all samples known by then.
+    """``as_of, lambda, samples, coef``: for each date in ``asked(as_of)`` and penalty, the ridge fitted on all samples known by then.
 
     The sums, one row per date however many stocks there are, are added up in order of dates by one
     task that holds a single total. A date before any sample is known has no model.
@@ -117,14 +117,14 @@ def models_known_by(sums: DataFrame, asked: DataFrame, features: Sequence[str],
                 if sums_then.is_valid:
                     total = total + sums_then.values.to_numpy()
                 elif np.ndim(total):
-                    found += [(date.as_py(), lam, _solve_from_sums(total, p, lam)) for lam in grid]
+                    found += [(date.as_py(), lam, int(total[0]), _solve_from_sums(total, p, lam)) for lam in grid]
             if found:
-                dates, lams, coefs = zip(*found, strict=True)
-                yield pa.RecordBatch.from_pydict({"as_of": pa.array(dates, pa.date32()), "lambda": lams, "coef": list(coefs)})
+                dates, lams, samples, coefs = zip(*found, strict=True)
+                yield pa.RecordBatch.from_pydict({"as_of": pa.array(dates, pa.date32()), "lambda": lams, "samples": samples, "coef": list(coefs)})
 
     # A date's own samples come before the question that is asked on it.
     ordered = events.repartition(1).sortWithinPartitions("as_of", F.col("sums").isNull())
-    return ordered.mapInArrow(run, "as_of date, lambda double, coef array<double>")
+    return ordered.mapInArrow(run, "as_of date, lambda double, samples long, coef array<double>")
 
 
 def tune_ridge(train: DataFrame, valid: DataFrame, features: Sequence[str], grid=LAMBDA_GRID):
