@@ -187,3 +187,24 @@ def test_large_export_is_sorted_by_ranges(spark, tmp_path):
     back = spark.read.schema(rows.schema).options(**hs.CSV_OPTIONS).csv(str(tmp_path / "all.csv"))
     assert sorted(back.collect(), key=str) == sorted(rows.collect(), key=str)
     assert [p.name for p in tmp_path.iterdir() if not p.name.startswith(".")] == ["all.csv"]
+
+
+def test_repair_writes_only_months_that_change(spark, tmp_path):
+    source = [
+        bar("2023-12-28", "000001.SZ", "9.00"), bar("2024-01-03", "000001.SZ", "10.00", updated="2024-01-09 10:00:00", adj=2.0),
+        bar("2024-01-02", "000001.SZ", "9.90", volume=None), bar("2024-01-04", "000001.SZ", "99.00"), bar("2024-01-02", "000009.SZ", "5.00")]
+    history = [hist_row("2023-12-28", "000001.SZ", 9.0), hist_row("2024-01-03", "000001.SZ", 9.5), hist_row("2024-01-03", "000001.SZ", 9.5),
+               hist_row("2023-12-27", "000001.SZ", 8.0)]
+    folder, store = write_folder(spark, tmp_path / "t", source, history, []), str(tmp_path / "store")
+    rows = lambda df: sorted((r.DT.isoformat(), float(r.CLOSE), r.VOLUME, r.ADJ_FACTOR, r.change) for r in df.collect())
+    found = rows(plans.repair_history(spark, folder, store))
+    assert found == [("2023-12-27", 8.0, 1000, None, "kept"), ("2023-12-28", 9.0, 1000, 1.0, "kept"), ("2024-01-02", 9.9, None, 1.0, "added"),
+                     ("2024-01-03", 10.0, 1000, 2.0, "corrected")]
+    first = saved.current(spark, store)
+    assert rows(plans.repair_history(spark, folder, store)) == [(*r[:4], "kept") for r in found] and saved.current(spark, store) == first
+    marketinfo(spark, [bar("2024-01-03", "000001.SZ", "10.10", updated="2024-02-01 10:00:00")]).write.mode("append").parquet(tables.table_path(folder, "marketinfo"))
+    assert [r[1] for r in rows(plans.repair_history(spark, folder, store)) if r[4] == "corrected"] == [10.1]
+    after = saved.current(spark, store)
+    assert after.parts["2023-12"] == first.parts["2023-12"] and after.parts["2024-01"] != first.parts["2024-01"]
+    # A refresh goes on from the repaired history.
+    assert not plans.refresh(spark, folder, store).written
