@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 
 from panelforge.llm import decontamination, html_text, language, licenses, mixing, ngram_join, passages, quality, sharding, url_filter
+from panelforge.llm.license_templates import license_templates
 
 VOCABULARY = [f"{a}{b}" for a in ("ka", "lo", "mi", "ne", "ru", "sa", "té") for b in ("", "n", "rt", "s", "sch", "l")]
 
@@ -232,7 +233,7 @@ def test_mixed_languages_are_split_into_spans(spark):
 
 
 def test_license_with_small_changes(spark):
-    license_text = licenses.LICENSE_TEMPLATES[1][1]
+    license_text = next(t.text for t in license_templates() if t.license == "MIT")
     text = "Some words first. " + license_text.replace("publish, ", "").replace("Software without", "work without") + " And more."
     row, = licenses.find_licenses(spark.createDataFrame([(1, text), (2, "Permission is granted to no one.")], "doc_id long, text string")).collect()
     assert (row.doc_id, row.license, row.first_word) == (1, "MIT", 3) and 0.95 < row.coverage < 1
@@ -246,6 +247,49 @@ def test_short_notices_with_another_first_or_last_word(spark):
     assert sorted((r.doc_id, r.license, r.coverage) for r in found) == [(i, f"L{i // 2}", 0.8) for i in range(60)]
 
 
+def test_every_license_text_is_found_in_a_changed_copy(spark):
+    """One word in 15 is made up, and 60 words are put in between; copies are found whole and under their own name."""
+    rng, full = random.Random(3), [t for t in license_templates() if len(t.text) > 400]
+    texts = []
+    for template in full:
+        words = [w if i < 12 else changed([w], 1 / 15, rng)[0] for i, w in enumerate(template.text.split())]
+        cut = len(words) // 3
+        texts.append(" ".join(["Here"] * 20 + words[:cut] + rng.choices(VOCABULARY, k=60 if len(words) > 900 else 0) + words[cut:] + ["end"] * 9))
+    found = licenses.find_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    long = {r.doc_id: r for r in found if r.end_word - r.first_word > 40}
+    assert [long[i].license for i in range(len(full))] == [t.license for t in full]
+    assert all(0.85 < r.coverage < 1 and r.first_word < 24 for r in long.values()) and len(long) == len(full)
+
+
+def test_notices_in_a_row_and_their_names(spark):
+    rows = {
+        1: ("Released under the MIT License. " * 250, ["MIT"] * 250),
+        2: ("Licensed under the Apache License, Version 2.0. Released under the MIT License.", ["Apache-2.0", "MIT"]),
+        3: ("Released under the Sunflower License. Licensed under the terms of the law.", []),
+        4: ("This work is licensed under the GNU General Public License, version 2.", ["GPL-2.0"]),
+        5: ("This work is licensed under the GNU Lesser General Public License, version 3.", ["LGPL-3.0"]),
+        6: ("This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.", ["CC-BY-NC-4.0"]),
+        7: ("Licensed under CC BY-NC-SA 4.0.", ["CC-BY-NC-SA-4.0"]),
+        8: ("It is free: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the "
+            "Free Software Foundation, either version 3 of the License, or any later version.", ["AGPL-3.0"]),
+    }
+    docs = spark.createDataFrame([(i, text) for i, (text, _) in rows.items()], "doc_id long, text string")
+    found = sorted(licenses.find_licenses(docs).collect(), key=lambda r: (r.doc_id, r.first_word))
+    assert {i: [r.license for r in found if r.doc_id == i] for i in rows} == {i: names for i, (_, names) in rows.items()}
+
+
+def test_alignment_finds_the_longest_common_words_of_random_rows():
+    """Within the band, an alignment of equal sequences with scattered changes has all their common words."""
+    rng = random.Random(8)
+    for _ in range(50):
+        template = np.array(rng.sample(range(1000), 40), np.uint64)
+        lost = set(rng.sample(range(2, 38), 5))
+        copy = np.array([2000 + i if i in lost else w for i, w in enumerate(template.tolist())], np.uint64)
+        before = rng.randrange(20)
+        words = np.concatenate((np.full(before, 3000, np.uint64), copy, np.full(7, 3000, np.uint64)))
+        assert licenses.align(template, words, before + rng.randint(-3, 3)) == (35, before, before + 40)
+
+
 def test_main_text_of_a_page(spark):
     long = "Rain fell for days, and the river rose; nobody slept in the houses near the bank that week. " * 2
     page = (f"<html><head><title>T</title><script>var a = '<p>no</p>';</script></head><body><nav><a href='/'>Home</a></nav><article><h1>Rain &amp; mud</h1>"
