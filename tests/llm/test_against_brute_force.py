@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import random
 import re
 from collections import Counter
@@ -164,11 +165,14 @@ def test_compact_windows_are_the_wide_nodes_of_the_cartesian_tree():
     assert list(zip(*(x.tolist() for x in passages.compact_windows(hashes, 6)), strict=True)) == expected
 
 
-def test_benchmark_windows(spark, texts):
+@pytest.mark.parametrize("block_bytes", [50, 4 << 20])
+def test_benchmark_windows(spark, texts, monkeypatch, block_bytes):
+    """Two items that follow each other in a text are one hit, but not one match; small blocks change nothing."""
+    monkeypatch.setattr(decontamination, "BLOCK_BYTES", block_bytes)
     rng = random.Random(7)
     items = {i: " ".join(rng.choices(VOCABULARY, k=k)) for i, k in enumerate((1, 4, 12, 30))}
     items[4] = " ".join(texts[3].split()[:15]).upper().replace(" ", "--").replace("É", "é")
-    docs = texts | {1000: f"ka {items[2]} lo, {items[1]}. {items[3]}"}
+    docs = texts | {1000: f"ka {items[2]} lo, {items[1]}. {items[3]}", 1001: f"{items[2]} {items[3]} {items[2]}"}
     windows = {i: [t.lower().replace("--", " ").split()[k : k + 10] for k in range(max(1, len(t.replace('--', ' ').split()) - 9))] for i, t in items.items()}
     found = decontamination.contamination(spark.createDataFrame(list(docs.items()), "doc_id long, text string"),
                                           spark.createDataFrame(list(items.items()), "item_id long, text string")).collect()
@@ -182,6 +186,10 @@ def test_benchmark_windows(spark, texts):
                         hit.update(range(k, k + len(part)))
                         seen.add(item)
         assert (row.n_words, row.n_hit, row.n_items) == (len(words), len(hit), len(seen))
+        assert row.items_sha256 == hashlib.sha256(",".join(sorted(map(str, seen))).encode()).hexdigest()
+        whole = [f" {t.lower().replace('--', ' ')} " for t in items.values()]
+        runs = (n for k in sorted(hit) for n in range(1, 31) if hit.issuperset(range(k, k + n)) and any(f" {' '.join(words[k : k + n])} " in t for t in whole))
+        assert row.longest_match == max(runs, default=0)
 
 
 def test_quality_measures_and_order(spark, texts):
