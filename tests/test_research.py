@@ -211,3 +211,18 @@ def test_nan_inputs_count_as_missing(spark):
     found = values("double('NaN')")
     assert len(found) == 29 and found == values("cast(null as double)")
     assert found[-1].alpha_051 is not None and not math.isnan(found[-1].alpha_051)
+
+
+@pytest.mark.parametrize("job", [rs.winsorize])
+def test_cross_sections_read_the_factors_once(spark, job):
+    """The factor table is costly, so no step may compute it again to join a date's figures back."""
+    rng = np.random.default_rng(8)
+    rows = [(dt.date(2024, 1, day), f"c{i}", float(v)) for day in (1, 2, 3) for i, v in enumerate(rng.normal(size=150))]
+    out = job(spark.createDataFrame(rows, "DT date, TRADE_CODE string, f double"), ["f"])
+    assert out._jdf.queryExecution().optimizedPlan().collectLeaves().size() == 1
+    found = {(r.DT, r.TRADE_CODE): r.f for r in out.collect()}
+    for day in (1, 2, 3):
+        x = np.array([v for when, _, v in rows if when.day == day])
+        expected = np.clip((x - x.mean()) / x.std(ddof=1), -3, 3) if job is rs.standardize \
+            else np.clip(x, *np.quantile(x, (0.01, 0.99), method="inverted_cdf"))
+        assert np.allclose([found[dt.date(2024, 1, day), f"c{i}"] for i in range(150)], expected, atol=1e-12)
