@@ -213,7 +213,7 @@ def test_nan_inputs_count_as_missing(spark):
     assert found[-1].alpha_051 is not None and not math.isnan(found[-1].alpha_051)
 
 
-@pytest.mark.parametrize("job", [rs.winsorize])
+@pytest.mark.parametrize("job", [rs.standardize, rs.winsorize])
 def test_cross_sections_read_the_factors_once(spark, job):
     """The factor table is costly, so no step may compute it again to join a date's figures back."""
     rng = np.random.default_rng(8)
