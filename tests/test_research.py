@@ -226,3 +226,13 @@ def test_cross_sections_read_the_factors_once(spark, job):
         expected = np.clip((x - x.mean()) / x.std(ddof=1), -3, 3) if job is rs.standardize \
             else np.clip(x, *np.quantile(x, (0.01, 0.99), method="inverted_cdf"))
         assert np.allclose([found[dt.date(2024, 1, day), f"c{i}"] for i in range(150)], expected, atol=1e-12)
+
+
+def test_models_keep_the_factors_of_signal_dates_only(spark, sf0001):
+    from panelforge.plans.research import Research
+
+    r = Research(spark, sf0001)
+    kept = {row.DT for row in r.standardized.select("DT").distinct().collect()}
+    asked = {row.signal_date for row in r.schedule.collect()}
+    traded = {row.DT for row in r.traded.select("DT").distinct().collect()}
+    assert kept == asked & traded and len(kept) < len(traded) / 3
