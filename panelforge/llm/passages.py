@@ -13,9 +13,11 @@ that share a signature of any pair are candidates, with a chance of 0.998 in thi
 
 The first document with a signature is compared with each other one, so work grows with the number
 of copies, not its square. The words of both sides decide what really repeats. Where a signature comes
-from a common phrase, the first document can lack the rest of a passage that others share. So each
-window that the first document doesn't cover is looked at once more, now by a hash of every 50 words
-in it: documents with the same 50 words meet there, whatever else they share.
+from a common phrase, the first document can lack the rest of a passage that others share, and what is
+nearly a copy of the first document can be nearer still to another one. So each window that the first
+document doesn't have word for word is looked at once more, without that document. Where it lacks the
+passage, the shingles that it does have come last in the order of hashes: what is left decides which
+documents meet. A hash of every 50 words also brings equal ones together, whatever else they share.
 """
 
 from __future__ import annotations
@@ -98,12 +100,15 @@ def signatures(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nda
     return signature, text, begin - words.first[text], stop - words.first[text]
 
 
-def _paired(grams: np.ndarray, crossing: np.ndarray, seeds: tuple[int, int]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """``signature, first, end`` where windows of two hashes share a passage."""
+def _paired(grams: np.ndarray, outside: np.ndarray, seeds: tuple[int, int],
+            last: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``signature, first, end`` where windows of two hashes share a passage; shingles in ``last`` have the greatest hashes."""
     sides = []
     for seed in seeds:
         hashes = mix(grams ^ np.uint64(seed)) | np.uint64(1)
-        hashes[crossing] = 0
+        if last is not None:
+            hashes = (hashes >> np.uint64(1)) | (last.astype(np.uint64) << np.uint64(63)) | np.uint64(1)
+        hashes[outside] = 0
         sides.append((hashes, *compact_windows(hashes, _SPAN)))
     (hashes, roots, first, end), (others, other_roots, other_first, other_end) = sides
     # Nodes nest or lie apart; the pairs that share a passage are few for each root, and near it.
@@ -200,7 +205,10 @@ def _shingles(texts: list[bytes]) -> Iterator[np.ndarray]:
 
 
 def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Passages of each pair of texts, and (without ``other_id``) windows that they don't cover."""
+    """Passages of each pair of texts, and (without ``other_id``) windows that the other text doesn't have word for word.
+
+    Where it doesn't nearly have them either, ``seen`` lists the window's shingles that it has.
+    """
     for batch in batches:
         for rows, texts in pieces(batch, "text"):
             others = [t or b"" for t in rows.column("other_text").cast(pa.binary()).to_pylist()]
@@ -209,16 +217,20 @@ def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             firsts, ends = (windows.flatten().field(f).to_numpy() for f in ("first", "end"))
             out, kept = [], ["doc_id", "other_id", "first", "other_first"]
             for k, (row, text, other) in enumerate(zip(rows.select(kept).to_pylist(), _shingles(texts), _shingles(others), strict=True)):
-                covered = np.zeros(len(text) + 1, np.int64)
+                alike, equal = np.zeros(len(text) + 1, np.int64), np.zeros(len(text) + 1, np.int64)
                 for a, b, c, d in common_passages(text, other) if len(text) and len(other) else ():
-                    covered[a + 1 : b + 1] = 1
+                    alike[a + 1 : b + 1] = 1
+                    if np.array_equal(text[a:b], other[c:d]):
+                        equal[a + 1 : b + 1] = 1
                     out.append((row["doc_id"], row["first"] + a, row["first"] + b + SHINGLE_WORDS - 1,
-                                row["other_id"], row["other_first"] + c, row["other_first"] + d + SHINGLE_WORDS - 1))
+                                row["other_id"], row["other_first"] + c, row["other_first"] + d + SHINGLE_WORDS - 1, None))
                 window = slice(bounds[k], bounds[k + 1])
-                for a, b in _uncovered(np.cumsum(covered), firsts[window] - row["first"], ends[window] - row["first"]):
-                    out.append((row["doc_id"], row["first"] + a, row["first"] + b + SHINGLE_WORDS - 1, None, None, None))
+                for a, b in _uncovered(np.cumsum(equal), firsts[window] - row["first"], ends[window] - row["first"]):
+                    seen = None if alike[a + 1 : b + 1].all() else np.flatnonzero(np.isin(text[a:b], other)) + row["first"] + a
+                    out.append((row["doc_id"], row["first"] + a, row["first"] + b + SHINGLE_WORDS - 1, None, None, None, seen))
             if out:
-                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*out, strict=True)], PASSAGE_COLUMNS)
+                *places, seen = zip(*out, strict=True)
+                yield pa.RecordBatch.from_arrays([*(pa.array(c, pa.int64()) for c in places), pa.array(seen, pa.list_(pa.int32()))], [*PASSAGE_COLUMNS, "seen"])
 
 
 def _uncovered(covered: np.ndarray, first: np.ndarray, end: np.ndarray) -> list[tuple[int, int]]:
@@ -231,24 +243,42 @@ def _uncovered(covered: np.ndarray, first: np.ndarray, end: np.ndarray) -> list[
     return list(zip(first[new].tolist(), end[np.append(new[1:], len(end)) - 1].tolist(), strict=True)) if len(first) else []
 
 
-def _sign_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A signature for each 50 words in a row inside the given windows of each text."""
+def _sign_again(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Signatures for passages inside the given windows of each text; see the end of the module's description."""
     for batch in batches:
         for rows, texts in pieces(batch, "text"):
             words = split_words(texts, SPACED_LOWER)
-            hashes = hash_ngrams(hash_words(words), PASSAGE_WORDS)
-            wanted = np.zeros(len(hashes) + 1, np.int64)
+            hashes = hash_words(words)
+            grams = hash_ngrams(hashes, SHINGLE_WORDS)
+            asked, lacking, seen = (np.zeros(len(grams), bool) for _ in range(3))
+            fifties = hash_ngrams(hashes, PASSAGE_WORDS)
+            whole = np.zeros(len(fifties) + 1, np.int64)
             for begin, windows in zip(words.first[:-1].tolist(), rows.column("windows").to_pylist(), strict=True):
                 for window in windows:
-                    if window["end_word"] - window["first_word"] >= PASSAGE_WORDS:
-                        wanted[begin + window["first_word"]] += 1
-                        wanted[begin + window["end_word"] - PASSAGE_WORDS + 1] -= 1
-            at = np.flatnonzero(np.cumsum(wanted)[:-1])
-            text = np.searchsorted(words.first, at, "right") - 1
-            first = at - words.first[text]
+                    first, end = begin + window["first_word"], begin + window["end_word"]
+                    asked[first : end - SHINGLE_WORDS + 1] = True
+                    if window["seen"] is not None:
+                        lacking[first : end - SHINGLE_WORDS + 1] = True
+                        seen[begin + np.array(window["seen"], np.int64)] = True
+                        if end - first >= PASSAGE_WORDS:
+                            whole[first] += 1
+                            whole[end - PASSAGE_WORDS + 1] -= 1
+            at = np.flatnonzero(np.cumsum(whole)[:-1])
+            signature, begin, stop = (np.concatenate(x) for x in zip(
+                (fifties[at], at, at + _SPAN), _inside(grams, asked), _inside(grams, lacking, seen), strict=True))
+            text = np.searchsorted(words.first, begin, "right") - 1
             yield pa.RecordBatch.from_pydict({
-                "signature": hashes[at].view(np.int64), "doc_id": rows.column("doc_id").take(pa.array(text)),
-                "first": first.astype(np.int32), "end": (first + _SPAN).astype(np.int32)})
+                "signature": signature.view(np.int64), "doc_id": rows.column("doc_id").take(pa.array(text)),
+                "first": (begin - words.first[text]).astype(np.int32), "end": (stop - words.first[text]).astype(np.int32)})
+
+
+def _inside(grams: np.ndarray, asked: np.ndarray, last: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``signature, first, end`` of passages in the stretches of ``asked`` shingles."""
+    # One more shingle after each stretch keeps it apart from the next.
+    at = np.flatnonzero(asked | np.append(False, asked[:-1])) if asked.any() else np.zeros(0, np.int64)
+    found = (_paired(grams[at], ~asked[at], seeds, None if last is None else last[at]) for seeds in _PAIRS)
+    signature, begin, stop = (np.concatenate(x) for x in zip(*found, strict=True))
+    return signature, at[begin], at[stop - 1] + 1
 
 
 def _compared(docs: DataFrame, signed: DataFrame) -> DataFrame:
@@ -273,7 +303,7 @@ def _compared(docs: DataFrame, signed: DataFrame) -> DataFrame:
     found = mine.join(theirs.select(
         F.col("doc_id").alias("other_id"), F.col("first").alias("other_first"), F.col("end").alias("other_end"),
         F.col("text").alias("other_text")).hint("merge"), ["other_id", "other_first", "other_end"]).mapInArrow(
-        _verify, ", ".join(f"{c} long" for c in PASSAGE_COLUMNS))
+        _verify, ", ".join(f"{c} long" for c in PASSAGE_COLUMNS) + ", seen array<int>")
     return write_parquet(found, run_folder(docs.sparkSession, "compared_passages"))
 
 
@@ -281,7 +311,7 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     """Each passage of 50 words or more that an earlier document has too, exactly or nearly.
 
     Returns ``doc_id, first_word, end_word, other_id, other_first_word, other_end_word`` with word
-    numbers [first, end); ``other_id`` is the least doc_id with the passage's signature, or with 50 words of it. Words are
+    numbers [first, end); ``other_id`` is the least doc_id with a signature of the passage, or the least but one or more. Words are
     runs of characters other than ASCII white space, A-Z in lower case. Passages can overlap if
     parts of them are known from different documents. Texts that are null or shorter than a passage
     have none, and so have rows without a doc_id. Of rows with one doc_id any may be compared.
@@ -289,6 +319,6 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     docs = docs.where("doc_id is not null and text is not null").select("doc_id", "text")
     schema = "signature long, doc_id long, first int, end int"
     found = _compared(docs, docs.mapInArrow(_sign, schema))
-    missed = found.where("other_id is null").groupBy("doc_id").agg(F.collect_set(F.struct("first_word", "end_word")).alias("windows"))
-    again = _compared(docs, docs.join(missed.hint("merge"), "doc_id").mapInArrow(_sign_words, schema))
-    return found.unionByName(again).where("other_id is not null").distinct()
+    missed = found.where("other_id is null").groupBy("doc_id").agg(F.collect_set(F.struct("first_word", "end_word", "seen")).alias("windows"))
+    again = _compared(docs, docs.join(missed.hint("merge"), "doc_id").mapInArrow(_sign_again, schema))
+    return found.unionByName(again).where("other_id is not null").select(*PASSAGE_COLUMNS).distinct()

@@ -127,6 +127,33 @@ def test_passages_around_a_common_phrase_are_found(spark):
     assert np.mean(hit) >= 0.99
 
 
+def test_near_copies_around_a_common_phrase_are_found(spark):
+    """Many made-up documents hold one phrase of 42 words, and pairs of others 50 words around it, of which one differs."""
+    rng = random.Random(3)
+    fresh = lambda k: [f"w{rng.randrange(10**9)}" for _ in range(k)]
+    phrase = fresh(42)
+    docs = [fresh(30) + phrase + fresh(30) for _ in range(40)]
+    for _ in range(300):
+        before, changed_at = rng.randrange(3, 6), rng.randrange(20, 30)
+        shared = fresh(before) + phrase + fresh(8 - before)
+        docs += [fresh(40) + shared + fresh(40), fresh(25) + shared[:changed_at] + fresh(1) + shared[changed_at + 1 :] + fresh(50)]
+    found = passages.repeated_passages(spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(docs)], "doc_id long, text string")).collect()
+    assert len({r.doc_id for r in found if r.other_id == r.doc_id - 1 and r.doc_id >= 40}) >= 0.96 * 300
+
+
+def test_copies_nearer_to_each_other_than_to_the_first_are_found(spark):
+    """Made-up passages of 50 words in three texts: the second differs from both others in one word, and these in two."""
+    rng = random.Random(41)
+    fresh = lambda k: [f"w{rng.randrange(10**9)}" for _ in range(k)]
+    docs = []
+    for _ in range(300):
+        passage = fresh(50)
+        second = passage[:16] + fresh(1) + passage[17:]
+        docs += [fresh(30) + passage + fresh(30), fresh(20) + second + fresh(30), fresh(10) + second[:33] + fresh(1) + second[34:] + fresh(30)]
+    found = passages.repeated_passages(spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(docs)], "doc_id long, text string")).collect()
+    assert len({r.doc_id for r in found if r.doc_id % 3 == 2 and r.other_id == r.doc_id - 1}) >= 0.97 * 300
+
+
 def test_matches_of_a_passage_lie_together_and_in_order():
     """Two pieces at opposite ends of the other text are no passage; a later copy after a lone phrase is."""
     text = np.arange(1, 65).astype(np.uint64)
