@@ -33,13 +33,6 @@ class StrategyRun:
     returns: DataFrame
 
 
-def _training(r: Research) -> tuple[DataFrame, DataFrame]:
-    """Samples with standardised factors, and the factors of every stock to score on the signal dates."""
-    samples = r.samples.join(r.standardized.withColumnRenamed("DT", "signal_date"), ["signal_date", "TRADE_CODE"])
-    dates = F.broadcast(r.schedule.select(F.col("signal_date").alias("DT")).distinct())
-    return samples, r.standardized.join(dates, "DT")
-
-
 def _backtest(r: Research, scores: DataFrame, top_n: int, target: str) -> StrategyRun:
     """Pick baskets by ``scores(signal_date, TRADE_CODE, pred)`` and write them with their backtest."""
     scored = scores.join(r.bars.select(F.col("DT").alias("signal_date"), "TRADE_CODE", "IS_ST"), ["signal_date", "TRADE_CODE"]) \
@@ -52,8 +45,7 @@ def strategy(spark: SparkSession, folder: str, top_n: int = 10, target: str | No
     """Run every stage and write scores, tuning, signals, holdings, trades, returns and the summary."""
     target = target or run_folder(spark, "run_strategy")
     r = Research(spark, folder, "run_strategy")
-    samples, scoring = _training(r)
-    every = write_parquet(md.walk_forward_grid(samples, scoring, r.schedule, ALL_FACTORS), f"{target}/scores")
+    every = write_parquet(md.walk_forward_grid(r.training, r.standardized, r.schedule, ALL_FACTORS), f"{target}/scores")
     tuning = write_parquet(md.penalties_known_by_date(every, r.samples), f"{target}/tuning")
     return _backtest(r, every.join(F.broadcast(tuning), ["signal_date", "lambda"]), top_n, target)
 
@@ -62,13 +54,11 @@ def model_backtest(spark: SparkSession, folder: str, top_n: int = 10, target: st
     """Retune and refit the ridge model for each signal date on the samples known by then, and backtest its baskets."""
     target = target or run_folder(spark, "model_basket_backtest")
     r = Research(spark, folder, "model_basket_backtest")
-    samples, scoring = _training(r)
-    samples = write_parquet(samples, f"{target}/samples")
-    sums = write_parquet(md.sums_by_date(samples, ALL_FACTORS), f"{target}/sums")
-    tuning = write_parquet(md.retuned_penalties(samples, sums, r.schedule, ALL_FACTORS), f"{target}/tuning")
+    sums = write_parquet(md.sums_by_date(r.training, ALL_FACTORS), f"{target}/sums")
+    tuning = write_parquet(md.retuned_penalties(r.training, sums, r.schedule, ALL_FACTORS), f"{target}/tuning")
     models = md.models_known_by(sums, tuning.select(F.col("signal_date").alias("as_of")), ALL_FACTORS, md.LAMBDA_GRID)
     chosen = models.join(F.broadcast(tuning.select(F.col("signal_date").alias("as_of"), "lambda")), ["as_of", "lambda"])
-    return _backtest(r, md.score(scoring, chosen, ALL_FACTORS), top_n, target)
+    return _backtest(r, md.score(r.standardized, chosen, ALL_FACTORS), top_n, target)
 
 
 def model_basket_backtest(spark: SparkSession, folder: str, target: str | None = None, basket_file: str | None = None) -> DataFrame:

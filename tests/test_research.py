@@ -236,3 +236,15 @@ def test_models_keep_the_factors_of_signal_dates_only(spark, sf0001):
     asked = {row.signal_date for row in r.schedule.collect()}
     traded = {row.DT for row in r.traded.select("DT").distinct().collect()}
     assert kept == asked & traded and len(kept) < len(traded) / 3
+
+
+def test_samples_carry_their_labels_with_the_factors(spark, sf0001):
+    """No job has to join labels to wide rows: the factors of a signal date come with them, computed from all bars before."""
+    from panelforge.plans.research import Research
+
+    r = Research(spark, sf0001)
+    key = ["signal_date", "exec_date", "TRADE_CODE", "next_exec_date", "label"]
+    assert sorted(r.labelled_factors.select(key).collect()) == sorted(r.samples.select(key).collect())
+    asked = r.schedule.selectExpr("signal_date as DT")
+    some, every = (fx.factor_table(r.traded, ["alpha_001", "alpha_096"], dates=dates) for dates in (asked, None))
+    assert sorted(some.dropna().collect()) == sorted(every.join(asked, "DT", "left_semi").dropna().collect())
