@@ -12,6 +12,7 @@ import pytest
 from rows import bar, d, marketinfo
 
 from panelforge.operators import factors as fx
+from panelforge.operators import labels as lb
 from panelforge.operators import market as mk
 from panelforge.operators import model as md
 from panelforge.operators import research as rs
@@ -248,3 +249,19 @@ def test_samples_carry_their_labels_with_the_factors(spark, sf0001):
     asked = r.schedule.selectExpr("signal_date as DT")
     some, every = (fx.factor_table(r.traded, ["alpha_001", "alpha_096"], dates=dates) for dates in (asked, None))
     assert sorted(some.dropna().collect()) == sorted(every.join(asked, "DT", "left_semi").dropna().collect())
+
+
+def test_samples_are_found_where_the_bars_are(spark):
+    """A week of one session has the rebalance before as its signal date, and nothing is shuffled but the source bars."""
+    open_days = ["2024-01-04", "2024-01-05", "2024-01-08", "2024-01-18", "2024-01-19"]
+    days = [(dt.date(2024, 1, 1) + dt.timedelta(days=i),) for i in range(28)]
+    calendar = spark.createDataFrame([(day, day.isoformat() in open_days) for day, in days], "CAL_DATE date, IS_OPEN boolean")
+    closes = {"600001.SH": [10, 11, 12, 13, 15], "600002.SH": [10, 20, 25, 30, None], "600003.SH": [10, None, 10, 10, 10]}
+    rows = [bar(day, code, f"{price}.00") for code, prices in closes.items() for day, price in zip(open_days, prices, strict=True) if price]
+    found = lb.with_samples(fx.traded_bars(latest_bars(marketinfo(spark, rows))), calendar, dt.date(2024, 1, 19))
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning(TRADE_CODE") == 1
+    assert {(r.TRADE_CODE, str(r.DT), str(r.exec_date), str(r.next_exec_date), round(r.label, 6)) for r in found.where("label is not null").collect()} == {
+        ("600001.SH", "2024-01-04", "2024-01-05", "2024-01-08", round(12 / 11 - 1, 6)),
+        ("600001.SH", "2024-01-05", "2024-01-08", "2024-01-19", 0.25),
+        ("600002.SH", "2024-01-04", "2024-01-05", "2024-01-08", 0.25),
+        ("600002.SH", "2024-01-05", "2024-01-08", "2024-01-19", 0.2)}
