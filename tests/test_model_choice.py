@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+import re
 
 import numpy as np
 import pandas as pd
@@ -91,3 +92,15 @@ def test_distinct_codes_are_within_their_error(spark):
     for day in (dt.date(2024, 1, 2), dt.date(2024, 1, 3)):
         exact = len({code.strip().upper() for at, code in rows if at.date() == day})
         assert found[day].messages == 3000 and found[day].codes == pytest.approx(exact, rel=0.04)
+
+
+def test_samples_are_summed_before_they_are_shuffled(spark):
+    """However many stocks a date has, each task passes on one array for it; dates may lie in several tasks."""
+    table = samples(4, 5)
+    sums = md.sums_by_date(spark.createDataFrame(table).repartition(3), FEATURES, known="signal_date")
+    assert re.search("FlatMapGroupsInArrow.*Exchange.*MapInArrow", sums._jdf.queryExecution().executedPlan().toString(), re.DOTALL)
+    found = {r.known: np.array(r.sums) for r in sums.collect()}
+    assert len(found) == 5
+    for date, rows in table.groupby("signal_date"):
+        x, y = np.column_stack([np.ones(len(rows)), rows[FEATURES]]), rows["label"]
+        assert np.allclose(found[date], np.concatenate([(x.T @ x)[np.triu_indices(4)], x.T @ y]))
