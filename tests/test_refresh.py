@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -172,6 +173,16 @@ def test_evening_refreshes(spark, tmp_path):
     assert rows(plans.daily_refresh_chain(spark, folder, store)) == whole and saved.current(spark, store) == before
 
 
+def test_an_evening_adds_one_file_to_the_saved_history(spark, tmp_path):
+    codes = [f"{k:06d}.SZ" for k in range(1, 21)]
+    source = [bar(day, code, "7.00") for day in ("2024-01-04", "2024-01-05") for code in codes]
+    folder = write_folder(spark, tmp_path / "t", source, [hist_row("2024-01-03", code, 9.0) for code in codes], codes)
+    assert plans.daily_refresh_chain(spark, folder, str(tmp_path / "s")).count() == 60
+    saved_files = Path(saved.current(spark, str(tmp_path / "s")).parts["history"]).glob("part-*")
+    days = [{line[:10] for line in file.read_text().splitlines()[1:]} for file in saved_files]
+    assert sum("2024-01-05" in found for found in days) == 1
+
+
 def test_evening_refreshes_without_new_rows_save_nothing(spark, tmp_path):
     history = [hist_row("2024-01-03", "000001.SZ", 9.0)] * 2
     folder = write_folder(spark, tmp_path / "t", [bar("2024-01-08", "000009.SZ", "7.00")], history, ["000001.SZ"])
