@@ -38,8 +38,19 @@ def _date(version: saved.Version, fact: str) -> dt.date:
     return dt.date.fromisoformat(version.facts.get(fact, "1900-01-01"))
 
 
-def extend_factors(spark: SparkSession, folder: str, store: str) -> saved.Version:
-    """Add the factors of source bars newer than those in ``store``; the table is kept by month."""
+def model_dates(calendar: DataFrame) -> DataFrame:
+    """``DT``: the signal dates, and all days from the last rebalance on, as a longer calendar may yet make them signal dates."""
+    schedule = weekly_schedule(calendar)
+    last = schedule.agg(F.max("exec_date").alias("last"))
+    unsettled = calendar.join(F.broadcast(last), F.col("last").isNull() | (F.col("CAL_DATE") >= F.col("last")))
+    return schedule.select(F.col("signal_date").alias("DT")).union(unsettled.select("CAL_DATE")).distinct()
+
+
+def extend_factors(spark: SparkSession, folder: str, store: str, dates: DataFrame | None = None) -> saved.Version:
+    """Add the factors of source bars newer than those in ``store``; the table is kept by month.
+
+    With ``dates(DT)``, distinct ones, only the factors of these are kept, each still computed from all bars before.
+    """
     before = saved.current(spark, store)
     since = _date(before, "last")
     new = tables.marketinfo(spark, folder).where(F.col("DT") > F.lit(since))
@@ -56,7 +67,7 @@ def extend_factors(spark: SparkSession, folder: str, store: str) -> saved.Versio
     from_last = Window.partitionBy("TRADE_CODE").orderBy(F.desc("DT"))
     write_parquet(bars.withColumn("back", F.row_number().over(from_last)).where(F.col("back") <= BARS_TO_KEEP).select(*_BARS.names), parts["bars"])
     same_month = saved.read_parts(spark, before, FACTOR_SCHEMA, [since.strftime("%Y-%m")])
-    months = saved.write_months(spark, store, same_month.unionByName(fx.factor_table(bars, market=market).where(fresh)))
+    months = saved.write_months(spark, store, same_month.unionByName(fx.factor_table(bars, market=market, dates=dates).where(fresh)))
     return saved.switch(spark, store, before, before.parts | months | parts, last=last.isoformat())
 
 
@@ -78,9 +89,10 @@ def extend_sums(spark: SparkSession, folder: str, store: str, factors: saved.Ver
     traded = fx.traded_bars(latest_bars(tables.marketinfo(spark, folder).where(F.col("DT") >= F.lit(first))))
     samples = lb.samples(traded, lb.forward_labels(traded, calendar, last), calendar)
     values = factors_from(spark, factors, first).join(F.broadcast(weeks.select(F.col("signal_date").alias("DT"))), "DT", "left_semi")
-    standard = rs.standardize(values, fx.ALL_FACTORS).withColumnRenamed("DT", "signal_date")
+    # Labels join before the dates are dealt out, so that each date's samples are summed where they are standardised.
+    labelled = values.join(samples.select(F.col("signal_date").alias("DT"), "TRADE_CODE", "next_exec_date", "label"), ["DT", "TRADE_CODE"], "left")
     part = saved.new_part(store)
-    write_parquet(md.sums_by_date(samples.join(standard, ["signal_date", "TRADE_CODE"]), fx.ALL_FACTORS), part)
+    write_parquet(md.sums_by_date(rs.standardize(labelled, fx.ALL_FACTORS), fx.ALL_FACTORS), part)
     return saved.switch(spark, store, before, before.parts | {newest.isoformat(): part}, known=newest.isoformat())
 
 
@@ -90,7 +102,7 @@ def model_coefficient_history(spark: SparkSession, folder: str, store: str | Non
     With the ``store`` of an earlier run only new bars are read and only new weeks are summed.
     """
     store = store or run_folder(spark, "model_coefficient_history")
-    factors = extend_factors(spark, folder, f"{store}/factors")
+    factors = extend_factors(spark, folder, f"{store}/factors", model_dates(tables.trade_calendar(spark, folder)))
     sums = saved.read_parts(spark, extend_sums(spark, folder, f"{store}/sums", factors), _SUMS)
     weeks = weekly_schedule(tables.trade_calendar(spark, folder)).where(F.col("signal_date") <= F.lit(_date(factors, "last")))
     models = md.models_known_by(sums, weeks.select(F.col("signal_date").alias("as_of")), fx.ALL_FACTORS, [lam])
